@@ -15,8 +15,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlane.operators import summaries
-from fleetlane.sources.tables import read_table
+from fleetlane.operators import ingest, summaries
+from fleetlane.sources import store as fleet_store
+from fleetlane.sources.raw import telemetry_parse as parse_raw
+from fleetlane.sources.tables import (
+    conform_legacy_telemetry as conform_legacy,
+    materialize,
+    new_snapshot_path,
+    read_table,
+)
 
 # Default parameters of the jobs: the day after the observed month, a run at
 # midnight UTC, one customer tenant and the administrator account.
@@ -42,3 +49,32 @@ def daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vehicle's driver as of the default date."""
     return summaries.active_driver(_t(spark, tables_dir, "vehicle_assignments"), AS_OF)
+
+
+# ------------------------------------------------------------------ ingest
+
+def telemetry_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land raw messages as flat VARIANT fields; written as a landing table."""
+    return materialize(spark, parse_raw(_t(spark, tables_dir, "raw_pings")), "landing")
+
+
+def _ingest_into_new_store(spark: SparkSession, tables_dir: str) -> str:
+    store = new_snapshot_path(spark, "store")
+    ingest.ingest_batch(_t(spark, tables_dir, "raw_pings"), _t(spark, tables_dir, "sensors"), store, 0)
+    return store
+
+
+def telemetry_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest all raw messages; returns the telemetry rows appended to the store."""
+    return fleet_store.read_store_telemetry(spark, _ingest_into_new_store(spark, tables_dir))
+
+
+def telemetry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine report of an ingest of all raw messages."""
+    return fleet_store.read_store_quarantine(spark, _ingest_into_new_store(spark, tables_dir))
+
+
+def conform_legacy_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The old-layout export in the current telemetry schema."""
+    legacy = spark.read.parquet(f"{tables_dir.rstrip('/')}/telemetry_legacy.parquet")
+    return conform_legacy(legacy)
