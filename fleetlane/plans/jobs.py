@@ -14,8 +14,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlane.operators import ingest, summaries
+from fleetlane.operators import ingest, summaries, views
 from fleetlane.sources import store as fleet_store
 from fleetlane.sources.raw import telemetry_parse as parse_raw
 from fleetlane.sources.tables import (
@@ -78,3 +79,101 @@ def conform_legacy_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The old-layout export in the current telemetry schema."""
     legacy = spark.read.parquet(f"{tables_dir.rstrip('/')}/telemetry_legacy.parquet")
     return conform_legacy(legacy)
+
+
+# ------------------------------------------------------------------- views
+
+HISTORY_DAY = dt.date(2026, 3, 20)
+SUMMARY_DAY = dt.date(2026, 3, 10)
+USER_SEARCH_TERM = "  ka "
+
+
+def latest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest ping of every vehicle, valid fix or not."""
+    return views.latest_position(_t(spark, tables_dir, "telemetry"))
+
+
+def telemetry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First page (100 rows) of every vehicle's pings, newest first."""
+    return views.telemetry_history(_t(spark, tables_dir, "telemetry"))
+
+
+def waypoint_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle's 50 most recent visits with the linked stop's kind."""
+    return views.waypoint_history(_t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "stop_locations"))
+
+
+def vehicle_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.vehicle_sensors(_t(spark, tables_dir, "sensors"))
+
+
+def vehicle_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.vehicle_stops(_t(spark, tables_dir, "stop_locations"))
+
+
+def user_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active users matching the default search term."""
+    return views.user_search(_t(spark, tables_dir, "users"), USER_SEARCH_TERM)
+
+
+def driver_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.driver_roster(_t(spark, tables_dir, "drivers"), VIEWER_ID)
+
+
+def vehicle_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The administrator's list of all active vehicles with owner names."""
+    return views.vehicle_roster(_t(spark, tables_dir, "vehicles"), _t(spark, tables_dir, "users"),
+                                ADMIN_ID, "admin")
+
+
+def assignment_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.assignment_details(_t(spark, tables_dir, "vehicle_assignments"),
+                                    _t(spark, tables_dir, "vehicles"), _t(spark, tables_dir, "drivers"),
+                                    VIEWER_ID)
+
+
+def tenant_scope_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.tenant_scope(_t(spark, tables_dir, "telemetry"), "telemetry",
+                              _t(spark, tables_dir, "vehicles"), VIEWER_ID, VIEWER_ROLE)
+
+
+def tenant_scope_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.tenant_scope(_t(spark, tables_dir, "drivers"), "drivers",
+                              _t(spark, tables_dir, "vehicles"), VIEWER_ID, VIEWER_ROLE)
+
+
+def tenant_scope_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.tenant_scope(_t(spark, tables_dir, "vehicle_assignments"), "vehicle_assignments",
+                              _t(spark, tables_dir, "vehicles"), VIEWER_ID, VIEWER_ROLE)
+
+
+def entity_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every change request naming a row, the row as its actor may see it.
+
+    Each request's target is looked up in the table it names, scoped to the
+    request's own actor; the result has one row per visible target:
+    ``change_seq, entity, id, row`` (the row as JSON).
+    """
+    requests = _t(spark, tables_dir, "change_requests").filter("target_id IS NOT NULL")
+    vehicles = _t(spark, tables_dir, "vehicles")
+    parts = []
+    for entity in ("drivers", "sensors", "stop_locations", "vehicle_assignments", "users"):
+        rows = _t(spark, tables_dir, entity)
+        reqs = requests.filter(F.col("entity") == entity)
+        parts.append(views.entity_lookup_by_actor(rows, entity, reqs, vehicles))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def summary_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.summary_lookup(_t(spark, tables_dir, "daily_summaries"), SUMMARY_DAY)
+
+
+def fleet_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.fleet_overview(
+        _t(spark, tables_dir, "vehicles"), _t(spark, tables_dir, "vehicle_assignments"),
+        _t(spark, tables_dir, "drivers"), _t(spark, tables_dir, "telemetry"),
+        _t(spark, tables_dir, "daily_summaries"), VIEWER_ID, VIEWER_ROLE, AS_OF, HISTORY_DAY,
+    )
