@@ -16,7 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlane.operators import ingest, summaries, views
+from fleetlane import schemas
+from fleetlane.operators import geofence, ingest, summaries, views
 from fleetlane.sources import store as fleet_store
 from fleetlane.sources.raw import telemetry_parse as parse_raw
 from fleetlane.sources.tables import (
@@ -177,3 +178,36 @@ def fleet_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
         _t(spark, tables_dir, "drivers"), _t(spark, tables_dir, "telemetry"),
         _t(spark, tables_dir, "daily_summaries"), VIEWER_ID, VIEWER_ROLE, AS_OF, HISTORY_DAY,
     )
+
+
+# ---------------------------------------------------------------- geofence
+
+# Pings received at or after this instant form the batch that continues the
+# stored visits in the incremental job: the last two observed days.
+INCREMENTAL_SINCE = dt.datetime(2026, 3, 28, 0, 0, 0)
+
+
+def geofence_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return geofence.geofence_match(_t(spark, tables_dir, "telemetry"), _t(spark, tables_dir, "stop_locations"))
+
+
+def geofence_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All visits rebuilt from the ping history, written in the waypoints layout."""
+    visits = geofence.geofence_visits(_t(spark, tables_dir, "telemetry"), _t(spark, tables_dir, "stop_locations"))
+    return materialize(spark, visits, "waypoints", schemas.WAYPOINTS)
+
+
+def geofence_visits_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored visits continued with the pings received since the default instant;
+    the whole new waypoints snapshot."""
+    out = geofence.geofence_visits_incremental(
+        _t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "telemetry"),
+        _t(spark, tables_dir, "stop_locations"), since=INCREMENTAL_SINCE)
+    return materialize(spark, out, "waypoints", schemas.WAYPOINTS)
+
+
+def geofence_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits rebuilt from all pings with stored edits carried over by visit id."""
+    out = geofence.geofence_repair(_t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "telemetry"),
+                                   _t(spark, tables_dir, "stop_locations"))
+    return materialize(spark, out, "waypoints", schemas.WAYPOINTS)

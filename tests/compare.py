@@ -18,7 +18,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if isinstance(v, decimal.Decimal):
         return str(v.normalize()) if v == v else "NaN"
     if isinstance(v, dt.datetime):
