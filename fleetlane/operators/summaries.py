@@ -36,7 +36,14 @@ REFRESHED_MEASURES = (
 )
 
 
-def _restrict_dates(df: DataFrame, date_col: Column, dates: Iterable | DataFrame | None) -> DataFrame:
+def _restrict_dates(df: DataFrame, date_col: Column, dates: Iterable | DataFrame | None,
+                    ts_col: str | None = None) -> DataFrame:
+    """Keep rows whose date is in ``dates`` (a list, or a one-column DataFrame).
+
+    For a list, a range filter on the raw timestamp column is added as well:
+    unlike the derived date, Spark pushes it down to the Parquet scan, so
+    row groups outside the requested days are skipped.
+    """
     if dates is None:
         return df
     if isinstance(dates, DataFrame):
@@ -44,6 +51,12 @@ def _restrict_dates(df: DataFrame, date_col: Column, dates: Iterable | DataFrame
         return keyed.join(dates.select(F.col(dates.columns[0]).alias("__d")).distinct(),
                           "__d", "left_semi").drop("__d")
     values = [d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in dates]
+    if not values:
+        return df.limit(0)
+    if ts_col is not None:
+        lo = dt.datetime.combine(min(values), dt.time())
+        hi = dt.datetime.combine(max(values) + dt.timedelta(days=1), dt.time())
+        df = df.filter((F.col(ts_col) >= timestamp_lit(lo)) & (F.col(ts_col) < timestamp_lit(hi)))
     return df.filter(date_col.isin(values))
 
 
@@ -59,11 +72,11 @@ def daily_telemetry_stats(telemetry: DataFrame, dates=None) -> DataFrame:
     counts, repeated and invalid-fix pings included.  Means are exact and
     rounded once, half away from zero, to the column's scale.
     """
-    t = telemetry.select(
+    t = _restrict_dates(telemetry, utc_date(F.col("recorded_at")), dates, "recorded_at")
+    t = t.select(
         "vehicle_id", utc_date(F.col("recorded_at")).alias("summary_date"),
         "speed_kmh", "temperature_c", "humidity_pct", "pressure_hpa", "battery_mv", "motion",
     )
-    t = _restrict_dates(t, F.col("summary_date"), dates)
     agg = t.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("telemetry_count"),
         F.sum(_hundredths("speed_kmh")).alias("s_speed"), F.count("speed_kmh").alias("n_speed"),
@@ -96,9 +109,8 @@ def daily_waypoint_stats(waypoints: DataFrame, dates=None) -> DataFrame:
 
     Open and hand-entered visits count; delivered load does not.
     """
-    w = waypoints.select("vehicle_id", utc_date(F.col("arrived_at")).alias("summary_date"),
-                         "load_received_kg")
-    w = _restrict_dates(w, F.col("summary_date"), dates)
+    w = _restrict_dates(waypoints, utc_date(F.col("arrived_at")), dates, "arrived_at")
+    w = w.select("vehicle_id", utc_date(F.col("arrived_at")).alias("summary_date"), "load_received_kg")
     return w.groupBy(*KEY).agg(
         F.count(F.lit(1)).cast("int").alias("waypoint_count"),
         F.sum("load_received_kg").cast("decimal(12,2)").alias("total_load_kg"),

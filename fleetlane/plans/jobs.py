@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlane import schemas
-from fleetlane.operators import geofence, ingest, summaries, views
+from fleetlane.operators import geofence, ingest, quality, summaries, views
 from fleetlane.sources import store as fleet_store
 from fleetlane.sources.raw import telemetry_parse as parse_raw
 from fleetlane.sources.tables import (
@@ -211,3 +211,69 @@ def geofence_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = geofence.geofence_repair(_t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "telemetry"),
                                    _t(spark, tables_dir, "stop_locations"))
     return materialize(spark, out, "waypoints", schemas.WAYPOINTS)
+
+
+# ----------------------------------------------------------------- quality
+
+def stop_visit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.stop_visit_counts(_t(spark, tables_dir, "stop_locations"), _t(spark, tables_dir, "waypoints"))
+
+
+def driver_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.driver_reference_counts(
+        _t(spark, tables_dir, "drivers"), _t(spark, tables_dir, "vehicle_assignments"),
+        _t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "daily_summaries"))
+
+
+def sensor_ping_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.sensor_ping_counts(_t(spark, tables_dir, "sensors"), _t(spark, tables_dir, "telemetry"))
+
+
+AUDITED = ("users", "vehicles", "drivers", "sensors", "stop_locations", "vehicle_assignments",
+           "telemetry", "waypoints", "daily_summaries")
+
+
+def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.constraint_audit({name: _t(spark, tables_dir, name) for name in AUDITED})
+
+
+def stop_kind_demotion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demote extra start and end stops; writes the new stop_locations snapshot
+    and returns ``id, vehicle_id, kind_before, kind`` read back from it."""
+    demoted = quality.stop_kind_demotion(_t(spark, tables_dir, "stop_locations"))
+    written = materialize(spark, demoted, "stop_locations")
+    return written.select("id", "vehicle_id", "kind_before", "kind")
+
+
+# --------------------------------------------------------------- summaries
+
+def _upsert_and_write(spark: SparkSession, tables_dir: str, fresh: DataFrame) -> DataFrame:
+    merged = summaries.summary_upsert(_t(spark, tables_dir, "daily_summaries"), fresh)
+    return materialize(spark, merged, "daily_summaries", schemas.DAILY_SUMMARIES,
+                       sort_within=["summary_date", "vehicle_id"])
+
+
+def nightly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarise the day before the default date and upsert it into the stored
+    summaries; the whole new summaries snapshot."""
+    fresh = summaries.daily_summary(
+        _t(spark, tables_dir, "telemetry"), _t(spark, tables_dir, "waypoints"),
+        _t(spark, tables_dir, "vehicle_assignments"), AS_OF, NOW, dates=[AS_OF - dt.timedelta(days=1)])
+    return _upsert_and_write(spark, tables_dir, fresh)
+
+
+def summary_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute every date with pings and upsert all of them."""
+    return _upsert_and_write(spark, tables_dir, daily_summary(spark, tables_dir))
+
+
+def summary_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest all raw messages, then recompute every date they touch for all
+    vehicles over stored plus accepted pings, and upsert."""
+    store = _ingest_into_new_store(spark, tables_dir)
+    accepted = fleet_store.read_store_telemetry(spark, store)
+    combined = _t(spark, tables_dir, "telemetry").unionByName(accepted)
+    fresh = summaries.daily_summary(
+        combined, _t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "vehicle_assignments"),
+        AS_OF, NOW, dates=summaries.touched_dates(accepted))
+    return _upsert_and_write(spark, tables_dir, fresh)

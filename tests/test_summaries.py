@@ -50,3 +50,23 @@ def test_upsert_keeps_stored_fields_and_is_idempotent(spark, sf0001):
     assert a == b
     keys = once.groupBy("vehicle_id", "summary_date").count().filter("count > 1").count()
     assert keys == 0
+
+
+def test_refresh_recomputes_touched_dates_only(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from fleetlane.sources.tables import read_table
+
+    out = jobs.summary_refresh(spark, sf001)
+    stored = read_table(spark, sf001, "daily_summaries")
+    raw_dates = {r[0] for r in jobs.telemetry_ingest(spark, sf001)
+                 .select(F.to_date("recorded_at").alias("d")).distinct().collect()}
+    untouched_out = out.filter(~F.col("summary_date").isin(list(raw_dates)))
+    untouched_stored = stored.filter(~F.col("summary_date").isin(list(raw_dates))).dropDuplicates(
+        ["vehicle_id", "summary_date"])
+    assert sorted(map(tuple, untouched_out.collect()), key=repr) == \
+        sorted(map(tuple, untouched_stored.collect()), key=repr)
+    assert out.groupBy("vehicle_id", "summary_date").count().filter("count > 1").count() == 0
+    touched = out.filter(F.col("summary_date").isin(list(raw_dates)))
+    assert touched.count() >= jobs.daily_summary(spark, sf001).filter(
+        F.col("summary_date").isin(list(raw_dates))).count()
