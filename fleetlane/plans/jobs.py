@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlane import schemas
-from fleetlane.operators import geofence, ingest, quality, summaries, views
+from fleetlane.operators import changes, geofence, ingest, quality, summaries, views
 from fleetlane.sources import store as fleet_store
 from fleetlane.sources.raw import telemetry_parse as parse_raw
 from fleetlane.sources.tables import (
@@ -277,3 +277,154 @@ def summary_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         combined, _t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "vehicle_assignments"),
         AS_OF, NOW, dates=summaries.touched_dates(accepted))
     return _upsert_and_write(spark, tables_dir, fresh)
+
+
+# ----------------------------------------------------------------- changes
+
+CHANGE_TABLES = ("users", "vehicles", "drivers", "sensors", "stop_locations", "vehicle_assignments",
+                 "waypoints", "telemetry", "daily_summaries")
+
+
+def _change_inputs(spark: SparkSession, tables_dir: str):
+    tables = {name: _t(spark, tables_dir, name) for name in CHANGE_TABLES}
+    return _t(spark, tables_dir, "change_requests"), tables, changes.Params(now=NOW, as_of=AS_OF)
+
+
+def _write_change_result(spark: SparkSession, result: dict[str, DataFrame]) -> DataFrame:
+    """Write every new snapshot and the outcome table; return the outcomes."""
+    for name, df in result.items():
+        if name != "outcomes":
+            materialize(spark, df, name, schemas.TABLES[name])
+    return materialize(spark, result["outcomes"], "change_outcomes")
+
+
+def _run_change(spark: SparkSession, tables_dir: str, entity: str, action: str) -> DataFrame:
+    reqs, tables, params = _change_inputs(spark, tables_dir)
+    return _write_change_result(spark, changes.run_change(entity, action, reqs, tables, params))
+
+
+def bulk_insert_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create vehicles from the batch's insert requests. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "vehicles", "insert")
+
+
+def bulk_patch_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply partial updates to vehicles. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "vehicles", "patch")
+
+
+def bulk_deactivate_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Soft-delete vehicles without an active sensor. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "vehicles", "deactivate")
+
+
+def bulk_insert_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create drivers for the requesting tenants. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "drivers", "insert")
+
+
+def bulk_patch_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply partial updates to tenants' drivers. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "drivers", "patch")
+
+
+def bulk_deactivate_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Soft-delete drivers without an open assignment. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "drivers", "deactivate")
+
+
+def bulk_delete_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard-delete drivers nothing refers to. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "drivers", "delete")
+
+
+def bulk_insert_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Administrators create customer accounts. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "users", "insert")
+
+
+def bulk_patch_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users update their own email and full name. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "users", "patch")
+
+
+def bulk_insert_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create geofences, then keep one start and one end per vehicle. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "stop_locations", "insert")
+
+
+def bulk_patch_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Update geofences, then keep one start and one end per vehicle. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "stop_locations", "patch")
+
+
+def bulk_deactivate_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Switch geofences off. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "stop_locations", "deactivate")
+
+
+def bulk_delete_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard-delete geofences, unlinking their visits. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "stop_locations", "delete")
+
+
+def bulk_insert_waypoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record visits by hand. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "waypoints", "insert")
+
+
+def bulk_patch_waypoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply partial updates to visits. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "waypoints", "patch")
+
+
+def bulk_delete_waypoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard-delete visits. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "waypoints", "delete")
+
+
+def bulk_insert_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register tracking units on the actors' own vehicles. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "sensors", "insert")
+
+
+def bulk_patch_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply partial updates to tracking units. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "sensors", "patch")
+
+
+def bulk_deactivate_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Switch tracking units off. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "sensors", "deactivate")
+
+
+def bulk_delete_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard-delete tracking units that never sent a stored ping. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "sensors", "delete")
+
+
+def bulk_insert_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assign drivers to the actors' active vehicles. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "vehicle_assignments", "insert")
+
+
+def bulk_patch_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change release dates or notes of assignments. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "vehicle_assignments", "patch")
+
+
+def assignment_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End open assignments as of the default date. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "vehicle_assignments", "end")
+
+
+def bulk_delete_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard-delete assignments on the actors' vehicles. Writes the new snapshot; returns one outcome per request."""
+    return _run_change(spark, tables_dir, "vehicle_assignments", "delete")
+
+
+def change_requests_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the whole batch of change requests to every table; writes all new
+    snapshots and returns one outcome per request."""
+    reqs, tables, params = _change_inputs(spark, tables_dir)
+    return _write_change_result(spark, changes.apply_change_batch(reqs, tables, params))
