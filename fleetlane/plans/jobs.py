@@ -25,7 +25,9 @@ from fleetlane.sources.tables import (
     materialize,
     new_snapshot_path,
     read_table,
+    stream_path,
 )
+from fleetlane.streaming import jobs as stream_jobs
 
 # Default parameters of the jobs: the day after the observed month, a run at
 # midnight UTC, one customer tenant and the administrator account.
@@ -428,3 +430,46 @@ def change_requests_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots and returns one outcome per request."""
     reqs, tables, params = _change_inputs(spark, tables_dir)
     return _write_change_result(spark, changes.apply_change_batch(reqs, tables, params))
+
+
+# --------------------------------------------------------------- streaming
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    return new_snapshot_path(spark, f"{name}_store"), new_snapshot_path(spark, f"{name}_checkpoint")
+
+
+def telemetry_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw messages through ingest until all available input is
+    processed; returns the telemetry rows appended over the whole stream."""
+    store, checkpoint = _stream_paths(spark, "stream_ingest")
+    stream_jobs.stream_ingest(spark, stream_path(tables_dir, "raw_pings"),
+                              lambda: _t(spark, tables_dir, "sensors"), store, checkpoint)
+    return fleet_store.read_store_telemetry(spark, store)
+
+
+def stream_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw messages, keeping daily summaries current; returns the
+    summaries once all available input is processed."""
+    store, checkpoint = _stream_paths(spark, "stream_summary")
+
+    def tables():
+        return {n: _t(spark, tables_dir, n) for n in
+                ("telemetry", "waypoints", "vehicle_assignments", "sensors", "daily_summaries")}
+
+    stream_jobs.stream_daily_summary(spark, stream_path(tables_dir, "raw_pings"), tables, store, checkpoint,
+                                     AS_OF, NOW)
+    out = stream_jobs.latest_summaries(spark, store)
+    return out if out is not None else _t(spark, tables_dir, "daily_summaries")
+
+
+def geofence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored pings through arrival/departure detection starting
+    from the stored waypoints; returns the waypoints afterwards."""
+    store, checkpoint = _stream_paths(spark, "stream_geofence")
+
+    def tables():
+        return {n: _t(spark, tables_dir, n) for n in ("waypoints", "stop_locations")}
+
+    stream_jobs.stream_geofence(spark, stream_path(tables_dir, "telemetry"), tables, store, checkpoint)
+    out = stream_jobs.latest_waypoints(spark, store)
+    return out if out is not None else _t(spark, tables_dir, "waypoints")

@@ -25,6 +25,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A path for ``readStream`` that matches exactly ``<table>.parquet``.
+
+    The file stream source needs a folder or a glob; written as a one-name
+    glob, the path works whether the table is one file or a folder of parts.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def conform(df: DataFrame, schema: T.StructType, *, fill_missing: bool = False) -> DataFrame:
     """Select the declared columns in declared order, cast to declared types.
 
