@@ -144,16 +144,19 @@ def evaluate(op: Operation, changes: DataFrame, tables: dict[str, DataFrame], p:
     return _resolve_conflicts(op.validate(requests_for(changes, op.entity, op.action), tables, p), op.collide)
 
 
-def outcomes(evaluated: DataFrame, op: Operation) -> DataFrame:
-    return evaluated.select("change_seq", "status", "reason", *op.extra_outcome)
+def evaluate_once(op: Operation, changes: DataFrame, tables: dict[str, DataFrame], p: Params) -> DataFrame:
+    """:func:`evaluate`, persisted so the outcome report and every snapshot
+    built from it share one evaluation of the rules.  The parsed body is
+    dropped before persisting (VARIANT values are re-parsed from ``body`` on
+    use), keeping the cached rows narrow."""
+    from pyspark import StorageLevel
 
+    ev = evaluate(op, changes, tables, p).drop("_b").persist(StorageLevel.MEMORY_AND_DISK)
+    return ev.withColumn("_b", F.try_parse_json(F.col("body")))
 
-def run_operation(op: Operation, changes: DataFrame, tables: dict[str, DataFrame], p: Params
-                  ) -> tuple[DataFrame, DataFrame]:
-    """(outcomes, new snapshot of ``op.table``) for one entity and action."""
-    ev = evaluate(op, changes, tables, p)
-    applied = ev.filter(F.col("status") == "applied")
-    return outcomes(ev, op), op.apply(tables[op.table], applied, tables, p)
+
+def outcomes(evaluated: DataFrame, op: Operation) -> DataFrame:
+    return evaluated.select("change_seq", "status", "reason", *op.extra_outcome)
 
 
 # ---------------------------------------------------------------- lookups
@@ -195,13 +198,14 @@ def _admin() -> Column:
 
 def _new_id(table: DataFrame) -> Column:
     """New ids above every stored id: the stored maximum plus ``change_seq``,
-    unique because change sequence numbers are."""
-    return F.lit(_max_id(table)) + F.col("change_seq")
+    unique because change sequence numbers are.  The maximum is a scalar
+    subquery (a partial then final aggregate), not a round trip through the
+    driver."""
+    return max_id(table) + F.col("change_seq")
 
 
-def _max_id(table: DataFrame) -> int:
-    row = table.agg(F.max("id").alias("m")).first()
-    return int(row["m"] or 0)
+def max_id(table: DataFrame) -> Column:
+    return table.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
 
 
 def _null_if_empty(name: str) -> Column:
@@ -832,7 +836,7 @@ def run_change(entity: str, action: str, changes: DataFrame, tables: dict[str, D
     Deleting stops also yields the ``waypoints`` snapshot with their links
     cleared."""
     op = OPERATIONS[f"{entity}.{action}"]
-    ev = evaluate(op, changes, tables, p)
+    ev = evaluate_once(op, changes, tables, p)
     if op.entity == "stop_locations" and op.action == "delete":
         ev = stop_delete_outcome(ev)
     applied = ev.filter(F.col("status") == "applied")
@@ -859,7 +863,7 @@ def apply_change_batch(changes: DataFrame, tables: dict[str, DataFrame], p: Para
         for key, op in OPERATIONS.items():
             if op.action != action:
                 continue
-            ev = evaluate(op, changes, tables, p)
+            ev = evaluate_once(op, changes, tables, p)
             if key == "stop_locations.delete":
                 ev = stop_delete_outcome(ev)
                 deleted_stops = ev.filter(F.col("status") == "applied").select("target_id")

@@ -204,14 +204,12 @@ def geofence_visits_incremental(waypoints: DataFrame, telemetry: DataFrame, stop
     ).select(schemas.columns(schemas.WAYPOINTS))
 
     fresh = _visit_rows(runs.filter(~F.col("carried")), stops)
-    next_id = F.lit(_scalar_max_id(waypoints) + 1)
-    return stored.unionByName(_with_new_ids(fresh, next_id))
+    return stored.unionByName(_with_new_ids(fresh, _max_id(waypoints) + 1))
 
 
-def _scalar_max_id(waypoints: DataFrame) -> int:
-    """Largest stored waypoint id (0 when empty); one scalar to the driver."""
-    row = waypoints.agg(F.max("id").alias("m")).first()
-    return int(row["m"] or 0)
+def _max_id(waypoints: DataFrame) -> Column:
+    """Largest stored waypoint id (0 when empty), as a scalar subquery."""
+    return waypoints.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
 
 
 def geofence_repair(waypoints: DataFrame, telemetry: DataFrame, stops: DataFrame) -> DataFrame:
@@ -242,6 +240,6 @@ def geofence_repair(waypoints: DataFrame, telemetry: DataFrame, stops: DataFrame
         F.col("o.load_delivered_kg").alias("load_delivered_kg"), "arrived_at", "departed_at",
         F.col("o.notes").alias("notes"), "stop_location_id")
     new = matched.filter(F.col("o").isNull()).drop("o")
-    next_id = F.lit(_scalar_max_id(waypoints) + 1)
+    next_id = _max_id(waypoints) + 1
     return kept.select(schemas.columns(schemas.WAYPOINTS)).unionByName(
         carried.select(schemas.columns(schemas.WAYPOINTS))).unionByName(_with_new_ids(new, next_id))
