@@ -146,3 +146,24 @@ def test_batch_apply_reports_every_request(spark, tables):
     users = {r.username: r.role for r in out["users"].collect()}
     assert users["new"] == "customer"
     assert out["waypoints"].count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_never_creates_a_breach_and_reports_every_request(spark, data_root, scale):
+    import os
+
+    from fleetlane.operators import quality
+    from fleetlane.sources.tables import read_table
+
+    folder = os.path.join(data_root, scale)
+    names = ("users", "vehicles", "drivers", "sensors", "stop_locations", "vehicle_assignments",
+             "telemetry", "waypoints", "daily_summaries")
+    before = {n: read_table(spark, folder, n) for n in names}
+    reqs = read_table(spark, folder, "change_requests")
+    out = changes.apply_change_batch(reqs, before, P)
+    seqs = [r.change_seq for r in out["outcomes"].collect()]
+    assert sorted(seqs) == sorted(r.change_seq for r in reqs.collect())
+    after = {n: out.get(n, before[n]) for n in names}
+    old = set(map(tuple, quality.constraint_audit(before).collect()))
+    new = set(map(tuple, quality.constraint_audit(after).collect()))
+    assert new - old == set(), sorted(new - old)[:10]
