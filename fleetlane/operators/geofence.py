@@ -12,8 +12,8 @@ one task (a single vehicle may send a third of all pings):
 
 1. *Sequence.*  Each vehicle's valid pings get a running number ``seq`` and
    the time of the next ping ``next_ts``.  Both are computed inside
-   ``(vehicle, day)`` windows and stitched with a per-(vehicle, day) table of
-   counts and first pings, which is tiny next to the pings.
+   ``(vehicle, hour)`` windows and stitched with a per-(vehicle, hour) table
+   of counts and first pings, which is tiny next to the pings.
 2. *Inside pairs.*  Pings are joined to their vehicle's active stops on
    ``vehicle_id`` and only pairs inside the fence are kept.
 3. *Islands.*  A visit is a maximal run of consecutive ``seq`` inside one
@@ -33,8 +33,11 @@ from fleetlane.functions.dates import timestamp_lit
 from fleetlane.functions.scalars import haversine_m
 from fleetlane.operators.ranking import global_rank
 
-# Width of the time buckets used to sequence pings: one UTC day.
-BUCKET_MICROS = 86_400_000_000
+# Width of the time buckets used to sequence pings: one hour.  A bucket is
+# the largest unit one task sorts, so it bounds the cost of a vehicle that
+# sends a large share of all pings; the stitching table has at most one row
+# per vehicle and hour.
+BUCKET_MICROS = 3_600_000_000
 
 # Degrees of latitude per metre on the sphere of radius 6,371 km, with a
 # margin; used only to skip the trigonometry for pings far from a fence.

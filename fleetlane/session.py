@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC as the session zone (all dates are UTC
-# calendar dates), adaptive execution so joins against small dimension tables
-# become broadcasts only after their size is measured, and skew handling so a
-# vehicle that sends a large share of all pings is split across tasks.
+# calendar dates); broadcasts only of sides whose size is checked, first
+# from file statistics at planning time (10 MB) and again from measured
+# shuffle output at run time (32 MB); and skew handling so a vehicle that
+# sends a large share of all pings is split across tasks.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
 }

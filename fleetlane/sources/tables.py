@@ -81,11 +81,13 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for snapshots and streaming checkpoints.
 
     Taken from the session's ``spark.checkpoint.dir`` (on a cluster this names
-    shared storage).  When the session has none, as in local runs and tests, a
-    fresh local folder is created and set on the session.
+    shared storage, and it must be set).  Only a local-mode session without
+    one, as in tests, gets a fresh local folder set on the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="fleetlane-")
