@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from fleetlane import schemas
 from fleetlane.functions.dates import timestamp_lit
 from fleetlane.functions.scalars import haversine_m
-from fleetlane.operators.ranking import global_rank
 
 # Width of the time buckets used to sequence pings: one hour.  A bucket is
 # the largest unit one task sorts, so it bounds the cost of a vehicle that
@@ -141,9 +140,16 @@ def _visit_rows(runs: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def _with_new_ids(rows: DataFrame, first_id: Column | int) -> DataFrame:
-    ranked = global_rank(rows, [F.col("arrived_at"), F.col("vehicle_id"), F.col("stop_location_id")], "_r")
+    """Give ``rows`` ids from ``first_id`` up, unique without a global sort.
+
+    ``monotonically_increasing_id`` is unique across partitions (the
+    partition index is in its high bits), needs no extra pass over the data
+    and stays unique when a task is retried; the numbers are not dense and
+    differ between runs, which visits do not require: an id only has to be
+    unique and above every stored id.
+    """
     first = first_id if isinstance(first_id, Column) else F.lit(first_id)
-    out = ranked.withColumn("id", (first + F.col("_r") - 1).cast("long")).drop("_r")
+    out = rows.withColumn("id", (first + F.monotonically_increasing_id()).cast("long"))
     return out.select(schemas.columns(schemas.WAYPOINTS))
 
 
@@ -151,7 +157,7 @@ def geofence_visits(telemetry: DataFrame, stops: DataFrame) -> DataFrame:
     """Rebuild every visit from the full ping history, in the waypoints layout.
 
     Visits carry the stop's name and centre, no driver, zero loads and no
-    notes; ids are numbered from 1 in arrival order.
+    notes; ids are unique positive numbers.
     """
     stops = stops.dropDuplicates(["id"])
     pings = telemetry.filter(F.col("fix_valid")).select("vehicle_id", "id", "recorded_at", "lat", "lon")

@@ -24,10 +24,12 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = RANK) -> Dat
     numbering to be deterministic.
     """
     work_root(df.sparkSession)
-    # The range-partitioned rows are checkpointed (written to the checkpoint
-    # directory) so the local numbering and the per-range counts see the same
-    # partition ids, even if a task is retried.
-    ranged = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    # The input is checkpointed first, so the sampling pass that range
+    # partitioning needs reads written rows instead of recomputing them.  The
+    # range-partitioned rows are checkpointed too, so the local numbering and
+    # the per-range counts see the same partition ids even if a task is retried.
+    base = df.checkpoint(eager=True)
+    ranged = base.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order))
     )

@@ -113,5 +113,5 @@ def test_incremental_leaves_stored_fields_alone(spark):
     assert out[50].departed_at == t0 + dt.timedelta(minutes=1)
     assert (out[50].driver_id, out[50].notes, str(out[50].load_received_kg)) == (9, "note", "12.50")
     new = [r for i, r in out.items() if i != 50]
-    assert len(new) == 1 and new[0].id == 51 and new[0].arrived_at == t0 + dt.timedelta(minutes=2)
+    assert len(new) == 1 and new[0].id > 50 and new[0].arrived_at == t0 + dt.timedelta(minutes=2)
     assert new[0].departed_at is None and new[0].location_name == "Depot"
