@@ -66,6 +66,33 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(path), schemas.TABLES[name])
 
 
+# Values that columns added by later layouts take on rows written before they
+# existed; any other added column is NULL.
+LATER_COLUMN_DEFAULTS = {
+    "daily_summaries": {"motion_count": 0},
+    "stop_locations": {"kind": "stop"},
+    "users": {"role": "customer"},
+}
+
+
+def conform_table(df: DataFrame, table: str) -> DataFrame:
+    """Bring rows of an older layout of ``table`` to its current schema.
+
+    Columns the old layout lacks take their later default (``motion_count``
+    0, ``kind`` 'stop', ``role`` 'customer') or NULL (environment and GNSS
+    quality readings, for instance); existing columns are cast to the
+    declared types.  Combined with ``unionByName(allowMissingColumns=True)``
+    or Parquet schema merging, old and new files read as one table.
+    """
+    schema = schemas.TABLES[table]
+    out = conform(df, schema, fill_missing=True)
+    defaults = LATER_COLUMN_DEFAULTS.get(table, {})
+    missing = [c for c in defaults if c not in df.columns]
+    for c in missing:
+        out = out.withColumn(c, F.lit(defaults[c]).cast(schema[c].dataType))
+    return out.select(schemas.columns(schema))
+
+
 def conform_legacy_telemetry(legacy: DataFrame) -> DataFrame:
     """Bring pings in the old export layout to the current telemetry schema.
 
@@ -74,7 +101,7 @@ def conform_legacy_telemetry(legacy: DataFrame) -> DataFrame:
     rows of the export stay repeated, so the result can be appended to
     telemetry as is.
     """
-    return conform(legacy, schemas.TELEMETRY, fill_missing=True)
+    return conform_table(legacy, "telemetry")
 
 
 def work_root(spark: SparkSession) -> str:

@@ -70,3 +70,20 @@ def test_refresh_recomputes_touched_dates_only(spark, sf001):
     touched = out.filter(F.col("summary_date").isin(list(raw_dates)))
     assert touched.count() >= jobs.daily_summary(spark, sf001).filter(
         F.col("summary_date").isin(list(raw_dates))).count()
+
+
+def test_conform_table_fills_later_columns(spark):
+    import datetime as dt
+
+    from fleetlane.sources.tables import conform_table
+
+    # Rows in made-up older layouts, without the columns added later.
+    old_stops = spark.createDataFrame([(1, 2, "Yard", 41.0, 29.0, 50, True, dt.datetime(2025, 1, 1))],
+                                      "id long, vehicle_id long, name string, lat double, lon double, "
+                                      "radius_m int, is_active boolean, created_at timestamp")
+    row = conform_table(old_stops, "stop_locations").first()
+    assert row.kind == "stop" and str(row.lat) == "41.0000000"
+    old_users = spark.createDataFrame([(1, "u", "e", True, dt.datetime(2025, 1, 1))],
+                                      "id long, username string, email string, is_active boolean, created_at timestamp")
+    row = conform_table(old_users, "users").first()
+    assert row.role == "customer" and row.full_name is None and row.last_login is None
