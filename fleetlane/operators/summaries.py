@@ -209,6 +209,13 @@ def touched_dates(pings: DataFrame) -> DataFrame:
     return pings.select(utc_date(F.col("recorded_at")).alias("summary_date")).distinct()
 
 
+def touched_date_list(pings: DataFrame) -> list[dt.date]:
+    """The touched dates as a list.  Their number is bounded by the calendar
+    (a few hundred a year at most), so bringing them to the driver is safe,
+    and a list lets the recomputation push a time range into the scans."""
+    return sorted(r[0] for r in touched_dates(pings).collect())
+
+
 def summary_refresh(existing: DataFrame, new_pings: DataFrame, telemetry: DataFrame,
                     waypoints: DataFrame, assignments: DataFrame, as_of, now) -> DataFrame:
     """Recompute every date touched by ``new_pings`` for all vehicles and upsert.
@@ -216,5 +223,5 @@ def summary_refresh(existing: DataFrame, new_pings: DataFrame, telemetry: DataFr
     ``telemetry`` must already contain ``new_pings``.  Dates not touched keep
     their stored rows, stale or not.
     """
-    fresh = daily_summary(telemetry, waypoints, assignments, as_of, now, dates=touched_dates(new_pings))
+    fresh = daily_summary(telemetry, waypoints, assignments, as_of, now, dates=touched_date_list(new_pings))
     return summary_upsert(existing, fresh)

@@ -277,7 +277,7 @@ def summary_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     combined = _t(spark, tables_dir, "telemetry").unionByName(accepted)
     fresh = summaries.daily_summary(
         combined, _t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "vehicle_assignments"),
-        AS_OF, NOW, dates=summaries.touched_dates(accepted))
+        AS_OF, NOW, dates=summaries.touched_date_list(accepted))
     return _upsert_and_write(spark, tables_dir, fresh)
 
 
