@@ -110,16 +110,34 @@ def visit_runs(inside: DataFrame) -> DataFrame:
     Returns ``vehicle_id, stop_location_id, start_seq, arrived_at, departed_at,
     carried`` where ``carried`` tells that the run starts with a carried-over
     open visit.
+
+    One grouped pass finds the run boundaries: every inside row also emits a
+    marker at ``seq + 1`` (its successor has a predecessor) and ``seq - 1``
+    (its predecessor has a successor); grouping on ``(vehicle, stop, seq)``
+    then tells each inside row whether its neighbours are inside too.  The
+    keys include ``seq``, so the shuffle spreads evenly however many pings a
+    vehicle sends.
     """
     key = ["vehicle_id", "stop_location_id"]
-    prev = inside.select(*key, (F.col("seq") + 1).alias("seq"))
-    nxt = inside.select(*key, (F.col("seq") - 1).alias("seq"))
-    starts = inside.join(prev, key + ["seq"], "left_anti")
-    ends = inside.join(nxt, key + ["seq"], "left_anti")
+    marks = inside.select(*key, "recorded_at", "next_ts", "carried", F.explode(F.array(
+        F.struct(F.col("seq").alias("s"), F.lit(0).alias("m")),
+        F.struct((F.col("seq") + 1).alias("s"), F.lit(1).alias("m")),
+        F.struct((F.col("seq") - 1).alias("s"), F.lit(2).alias("m")),
+    )).alias("x"))
+    me = F.col("x.m") == 0
+    flags = marks.groupBy(*key, F.col("x.s").alias("seq")).agg(
+        F.max(me).alias("inside"), F.max(F.col("x.m") == 1).alias("has_prev"),
+        F.max(F.col("x.m") == 2).alias("has_next"),
+        F.max(F.when(me, F.col("recorded_at"))).alias("recorded_at"),
+        F.max(F.when(me, F.col("next_ts"))).alias("next_ts"),
+        F.max(F.when(me, F.col("carried"))).alias("carried"),
+    ).filter(F.col("inside"))
     k = Window.partitionBy(*key).orderBy("seq")
-    starts = starts.select(*key, F.col("seq").alias("start_seq"), F.col("recorded_at").alias("arrived_at"),
-                           "carried", F.row_number().over(k).alias("_k"))
-    ends = ends.select(*key, F.col("next_ts").alias("departed_at"), F.row_number().over(k).alias("_k"))
+    starts = flags.filter(~F.col("has_prev")).select(
+        *key, F.col("seq").alias("start_seq"), F.col("recorded_at").alias("arrived_at"), "carried",
+        F.row_number().over(k).alias("_k"))
+    ends = flags.filter(~F.col("has_next")).select(
+        *key, F.col("next_ts").alias("departed_at"), F.row_number().over(k).alias("_k"))
     return starts.join(ends, key + ["_k"]).drop("_k")
 
 
