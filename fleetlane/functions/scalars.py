@@ -57,6 +57,27 @@ def exact_mean(sum_units: Column, n: Column) -> Column:
 
 # ---------------------------------------------------------------- JSON values
 
+def variant_kind_sql(v: str) -> str:
+    """SQL text of :func:`variant_kind` for the VARIANT column named ``v``.
+
+    Building the expression as text costs one call into the JVM instead of
+    dozens, which matters when many fields are typed at once.
+    """
+    s = f"schema_of_variant({v})"
+    return (f"CASE WHEN {v} IS NULL THEN NULL WHEN is_variant_null({v}) THEN 'null' "
+            f"WHEN startswith({s}, 'OBJECT') THEN 'object' WHEN startswith({s}, 'ARRAY') THEN 'array' "
+            f"WHEN {s} = 'STRING' THEN 'string' WHEN {s} = 'BOOLEAN' THEN 'boolean' ELSE 'number' END")
+
+
+def js_number_sql(v: str, kind: str, text: str) -> str:
+    """SQL text of :func:`js_number` given the VARIANT column ``v``, its kind
+    column and its text column (the string value when a string)."""
+    return (f"CASE WHEN {kind} = 'number' THEN try_variant_get({v}, '$', 'double') "
+            f"WHEN {kind} = 'boolean' THEN CASE WHEN try_variant_get({v}, '$', 'boolean') THEN 1.0D ELSE 0.0D END "
+            f"WHEN {kind} = 'string' AND {text} RLIKE '{BLANK_STRING}' THEN 0.0D "
+            f"WHEN {kind} = 'string' AND {text} RLIKE '{DECIMAL_STRING}' THEN try_cast(trim({text}) AS DOUBLE) END")
+
+
 def variant_kind(v: Column) -> Column:
     """Coarse JSON type of a variant: object, array, string, number, boolean,
     null, or SQL NULL when the value is absent."""

@@ -31,50 +31,103 @@ from pyspark.sql import functions as F
 
 from fleetlane import schemas
 from fleetlane.functions.dates import date_lit, timestamp_lit
-from fleetlane.functions.scalars import js_number, js_truthy, variant_kind
-from fleetlane.operators.ingest import stored_decimal
+from fleetlane.functions.scalars import js_number_sql, variant_kind_sql
 
 ADMIN = "admin"
 KINDS = ("stop", "start", "end")
 
 # ------------------------------------------------------------- body access
 
+# Body fields each entity's requests may carry.
+BODY_FIELDS = {
+    "vehicles": ("plate", "brand", "model", "year", "vehicle_type", "capacity_kg"),
+    "drivers": ("full_name", "license_no", "phone", "birth_date", "is_active"),
+    "users": ("username", "email", "full_name"),
+    "sensors": ("vehicle_id", "serial_number", "firmware_version", "is_active", "notes"),
+    "stop_locations": ("vehicle_id", "name", "lat", "lon", "radius_m", "kind", "is_active"),
+    "waypoints": ("driver_id", "location_name", "lat", "lon", "load_received_kg", "load_delivered_kg",
+                  "arrived_at", "departed_at", "notes"),
+    "vehicle_assignments": ("vehicle_id", "driver_id", "assigned_date", "released_date", "notes"),
+}
+
+
+def with_body_fields(reqs: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Parse ``body`` once and add, per field, its JSON kind ``_k_<f>`` (NULL
+    when absent, 'null' for JSON null), its text ``_t_<f>`` (numbers as their
+    JSON text) and its value read as a number ``_n_<f>``.
+
+    Every rule then works on plain columns; the VARIANT is dropped, which
+    keeps rule expressions small and the evaluated requests cacheable.  The
+    typing expressions are written as SQL text, one projection each.
+    """
+    keep = [f"`{c}`" for c in reqs.columns]
+    vs = reqs.selectExpr(*keep, *[
+        f"variant_get(try_parse_json(body), '$[\"{n}\"]', 'variant') AS _v_{n}" for n in names])
+    ks = vs.selectExpr("*", *[f"{variant_kind_sql(f'_v_{n}')} AS _k_{n}" for n in names])
+    ts = ks.selectExpr("*", *[
+        f"CASE WHEN _k_{n} IS NOT NULL AND _k_{n} != 'null' THEN try_variant_get(_v_{n}, '$', 'string') END AS _t_{n}"
+        for n in names])
+    ns = ts.selectExpr("*", *[f"{js_number_sql(f'_v_{n}', f'_k_{n}', f'_t_{n}')} AS _n_{n}" for n in names])
+    return ns.drop(*[f"_v_{n}" for n in names])
+
 
-def _f(name: str) -> Column:
-    """The body field as a VARIANT: SQL NULL when absent, variant null when null."""
-    return F.variant_get(F.col("_b"), f'$["{name}"]', "variant")
+def _k(name: str) -> Column:
+    return F.col(f"_k_{name}")
 
 
 def present(name: str) -> Column:
-    return _f(name).isNotNull()
+    return _k(name).isNotNull()
 
 
 def is_null(name: str) -> Column:
-    return present(name) & F.is_variant_null(_f(name))
+    return present(name) & (_k(name) == "null")
 
 
 def text(name: str) -> Column:
     """The field as text (numbers as their JSON text); NULL when absent or null."""
-    return F.when(present(name) & ~F.is_variant_null(_f(name)), F.try_variant_get(_f(name), "$", "string"))
+    return F.col(f"_t_{name}")
 
 
 def absent_null_or_empty(name: str) -> Column:
-    return F.coalesce(text(name) == "", F.lit(True)) & ~(variant_kind(_f(name)).isin("object", "array"))
+    return F.coalesce(text(name) == "", F.lit(True)) & ~F.coalesce(_k(name).isin("object", "array"), F.lit(False))
+
+
+def truthy(name: str) -> Column:
+    """JavaScript truthiness; NULL when absent or null."""
+    k = _k(name)
+    return (
+        F.when(k.isNull() | (k == "null"), F.lit(None).cast("boolean"))
+        .when(k.isin("boolean", "number"), number(name) != 0)
+        .when(k == "string", text(name) != "")
+        .otherwise(F.lit(True))
+    )
 
 
 def falsy(name: str) -> Column:
     """Absent, null, false, 0 or the empty string."""
-    return F.coalesce(~js_truthy(_f(name)), F.lit(True))
+    return F.coalesce(~truthy(name), F.lit(True))
 
 
 def number(name: str) -> Column:
-    return js_number(_f(name))
+    return F.col(f"_n_{name}")
 
 
 def whole(name: str) -> Column:
     return number(name).try_cast("long")
 
 
+def decimal(name: str, precision: int, scale: int) -> Column:
+    """A JSON number or decimal string as DECIMAL(p,s), rounded half away from
+    zero; NULL when not numeric or too large."""
+    t = f"decimal({precision},{scale})"
+    return F.when(_k(name).isin("number", "string"), F.trim(text(name)).try_cast(t))
+
+
+def boolean(name: str) -> Column:
+    """A JSON boolean's value; NULL for anything else."""
+    return F.when(_k(name) == "boolean", text(name) == "true")
+
+
 def any_present(names: tuple[str, ...]) -> Column:
     return reduce(lambda a, b: a | b, [present(n) for n in names])
 
@@ -110,6 +163,22 @@ class Params:
     as_of: dt.date
 
 
+@dataclass
+class ChangeResult:
+    """New snapshots by table name, the outcome report, and the persisted rule
+    evaluations they are built from (warm them first to share the work)."""
+
+    snapshots: dict[str, DataFrame]
+    outcomes: DataFrame
+    evaluations: list[DataFrame]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.outcomes if name == "outcomes" else self.snapshots[name]
+
+    def get(self, name: str, default=None):
+        return self.outcomes if name == "outcomes" else self.snapshots.get(name, default)
+
+
 @dataclass
 class Operation:
     entity: str
@@ -122,9 +191,9 @@ class Operation:
 
 
 def requests_for(changes: DataFrame, entity: str, action: str) -> DataFrame:
-    """The requests of one entity and action, with the parsed body as ``_b``."""
-    return changes.filter((F.col("entity") == entity) & (F.col("action") == action)) \
-        .withColumn("_b", F.try_parse_json(F.col("body")))
+    """The requests of one entity and action, with their body fields typed."""
+    reqs = changes.filter((F.col("entity") == entity) & (F.col("action") == action))
+    return with_body_fields(reqs, BODY_FIELDS[entity])
 
 
 def _resolve_conflicts(reqs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -146,13 +215,10 @@ def evaluate(op: Operation, changes: DataFrame, tables: dict[str, DataFrame], p:
 
 def evaluate_once(op: Operation, changes: DataFrame, tables: dict[str, DataFrame], p: Params) -> DataFrame:
     """:func:`evaluate`, persisted so the outcome report and every snapshot
-    built from it share one evaluation of the rules.  The parsed body is
-    dropped before persisting (VARIANT values are re-parsed from ``body`` on
-    use), keeping the cached rows narrow."""
+    built from it share one evaluation of the rules."""
     from pyspark import StorageLevel
 
-    ev = evaluate(op, changes, tables, p).drop("_b").persist(StorageLevel.MEMORY_AND_DISK)
-    return ev.withColumn("_b", F.try_parse_json(F.col("body")))
+    return evaluate(op, changes, tables, p).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def outcomes(evaluated: DataFrame, op: Operation) -> DataFrame:
@@ -271,7 +337,7 @@ def validate_vehicle_insert(reqs, t, p):
 
 def apply_vehicle_insert(snapshot, applied, t, p):
     cap = F.when(F.coalesce(F.col("v_capacity") == 0, F.lit(True)), F.lit(None)).otherwise(
-        stored_decimal(_f("capacity_kg"), 10, 2))
+        decimal("capacity_kg", 10, 2))
     rows = applied.select(
         _new_id(snapshot).alias("id"), F.col("actor_id").alias("user_id"), F.col("v_plate").alias("plate"),
         _null_if_empty("brand").alias("brand"), _null_if_empty("model").alias("model"),
@@ -305,7 +371,7 @@ def apply_vehicle_patch(snapshot, applied, t, p):
     return _patch(snapshot, applied, {
         "plate": ("plate", text("plate")), "brand": ("brand", text("brand")), "model": ("model", text("model")),
         "year": ("year", whole("year")), "vehicle_type": ("vehicle_type", text("vehicle_type")),
-        "capacity_kg": ("capacity_kg", stored_decimal(_f("capacity_kg"), 10, 2)),
+        "capacity_kg": ("capacity_kg", decimal("capacity_kg", 10, 2)),
     }, schemas.VEHICLES)
 
 
@@ -381,7 +447,7 @@ def apply_driver_patch(snapshot, applied, t, p):
     return _patch(snapshot, applied, {
         "full_name": ("full_name", text("full_name")), "license_no": ("license_no", text("license_no")),
         "phone": ("phone", text("phone")), "birth_date": ("birth_date", text("birth_date").try_cast("date")),
-        "is_active": ("is_active", F.coalesce(js_truthy(_f("is_active")), F.lit(False))),
+        "is_active": ("is_active", F.coalesce(truthy("is_active"), F.lit(False))),
     }, schemas.DRIVERS)
 
 
@@ -490,7 +556,7 @@ def validate_sensor_patch(reqs, t, p):
         others, (F.col("_s") == F.col("v_serial")) & (F.col("_sid") != F.col("target_id"))) \
         .select("change_seq").distinct().withColumn("serial_taken", F.lit(True))
     r = r.join(clash, "change_seq", "left").withColumn("serial_taken", F.coalesce("serial_taken", F.lit(False)))
-    bad_active = present("is_active") & ~F.coalesce(variant_kind(_f("is_active")) == "boolean", F.lit(False))
+    bad_active = present("is_active") & ~F.coalesce(_k("is_active") == "boolean", F.lit(False))
     r = r.withColumn("reason", first_reason([
         ("not_found", ~F.col("sen_exists")),
         ("forbidden", F.col("forbidden")),
@@ -505,7 +571,7 @@ def apply_sensor_patch(snapshot, applied, t, p):
     return _patch(snapshot, applied, {
         "serial_number": ("serial_number", text("serial_number")),
         "firmware_version": ("firmware_version", text("firmware_version")),
-        "is_active": ("is_active", F.try_variant_get(_f("is_active"), "$", "boolean")),
+        "is_active": ("is_active", boolean("is_active")),
         "notes": ("notes", text("notes")),
     }, schemas.SENSORS)
 
@@ -530,7 +596,7 @@ STOP_FIELDS = ("name", "lat", "lon", "radius_m", "is_active", "kind")
 
 
 def _numeric(name: str) -> Column:
-    return stored_decimal(_f(name), 10, 7).isNotNull()
+    return decimal(name, 10, 7).isNotNull()
 
 
 def validate_stop_insert(reqs, t, p):
@@ -549,7 +615,7 @@ def apply_stop_insert(snapshot, applied, t, p):
     radius = F.when(falsy("radius_m"), F.lit(5)).otherwise(whole("radius_m"))
     rows = applied.select(
         _new_id(snapshot).alias("id"), F.col("v_vehicle").alias("vehicle_id"), text("name").alias("name"),
-        stored_decimal(_f("lat"), 10, 7).alias("lat"), stored_decimal(_f("lon"), 10, 7).alias("lon"),
+        decimal("lat", 10, 7).alias("lat"), decimal("lon", 10, 7).alias("lon"),
         radius.alias("radius_m"), F.col("v_kind").alias("kind"), F.lit(True).alias("is_active"),
         timestamp_lit(p.now).alias("created_at"))
     new = _conform(rows, schemas.STOP_LOCATIONS)
@@ -573,9 +639,9 @@ def validate_stop_patch(reqs, t, p):
 
 def apply_stop_patch(snapshot, applied, t, p):
     out = _patch(snapshot, applied, {
-        "name": ("name", text("name")), "lat": ("lat", stored_decimal(_f("lat"), 10, 7)),
-        "lon": ("lon", stored_decimal(_f("lon"), 10, 7)), "radius_m": ("radius_m", whole("radius_m")),
-        "is_active": ("is_active", F.coalesce(js_truthy(_f("is_active")), F.lit(False))), "kind": ("kind", text("kind")),
+        "name": ("name", text("name")), "lat": ("lat", decimal("lat", 10, 7)),
+        "lon": ("lon", decimal("lon", 10, 7)), "radius_m": ("radius_m", whole("radius_m")),
+        "is_active": ("is_active", F.coalesce(truthy("is_active"), F.lit(False))), "kind": ("kind", text("kind")),
     }, schemas.STOP_LOCATIONS)
     claims = applied.filter(present("kind")).select(
         F.col("stp_vehicle_id").alias("vehicle_id"), text("kind").alias("kind"), F.col("target_id").alias("id"),
@@ -654,14 +720,14 @@ def validate_waypoint_insert(reqs, t, p):
 
 
 def _load(name: str) -> Column:
-    return F.when(falsy(name), F.lit(0).cast("decimal(10,2)")).otherwise(stored_decimal(_f(name), 10, 2))
+    return F.when(falsy(name), F.lit(0).cast("decimal(10,2)")).otherwise(decimal(name, 10, 2))
 
 
 def apply_waypoint_insert(snapshot, applied, t, p):
     rows = applied.select(
         _new_id(snapshot).alias("id"), F.col("route_vehicle_id").alias("vehicle_id"),
         F.col("v_driver").alias("driver_id"), _null_if_empty("location_name").alias("location_name"),
-        stored_decimal(_f("lat"), 10, 7).alias("lat"), stored_decimal(_f("lon"), 10, 7).alias("lon"),
+        decimal("lat", 10, 7).alias("lat"), decimal("lon", 10, 7).alias("lon"),
         _load("load_received_kg").alias("load_received_kg"), _load("load_delivered_kg").alias("load_delivered_kg"),
         iso_timestamp("arrived_at").alias("arrived_at"),
         F.when(~absent_null_or_empty("departed_at"), iso_timestamp("departed_at")).alias("departed_at"),
@@ -696,9 +762,9 @@ def validate_waypoint_patch(reqs, t, p):
 def apply_waypoint_patch(snapshot, applied, t, p):
     return _patch(snapshot, applied, {
         "driver_id": ("driver_id", whole("driver_id")), "location_name": ("location_name", text("location_name")),
-        "lat": ("lat", stored_decimal(_f("lat"), 10, 7)), "lon": ("lon", stored_decimal(_f("lon"), 10, 7)),
-        "load_received_kg": ("load_received_kg", stored_decimal(_f("load_received_kg"), 10, 2)),
-        "load_delivered_kg": ("load_delivered_kg", stored_decimal(_f("load_delivered_kg"), 10, 2)),
+        "lat": ("lat", decimal("lat", 10, 7)), "lon": ("lon", decimal("lon", 10, 7)),
+        "load_received_kg": ("load_received_kg", decimal("load_received_kg", 10, 2)),
+        "load_delivered_kg": ("load_delivered_kg", decimal("load_delivered_kg", 10, 2)),
         "arrived_at": ("arrived_at", iso_timestamp("arrived_at")),
         "departed_at": ("departed_at", iso_timestamp("departed_at")), "notes": ("notes", text("notes")),
     }, schemas.WAYPOINTS)
@@ -830,8 +896,8 @@ ACTION_ORDER = ("insert", "patch", "deactivate", "end", "delete")
 
 
 def run_change(entity: str, action: str, changes: DataFrame, tables: dict[str, DataFrame], p: Params
-               ) -> dict[str, DataFrame]:
-    """One entity and action: ``{"outcomes": ..., <table>: new snapshot, ...}``.
+               ) -> ChangeResult:
+    """One entity and action: the outcomes and the new snapshot of its table.
 
     Deleting stops also yields the ``waypoints`` snapshot with their links
     cleared."""
@@ -840,13 +906,13 @@ def run_change(entity: str, action: str, changes: DataFrame, tables: dict[str, D
     if op.entity == "stop_locations" and op.action == "delete":
         ev = stop_delete_outcome(ev)
     applied = ev.filter(F.col("status") == "applied")
-    out = {"outcomes": outcomes(ev, op), op.table: op.apply(tables[op.table], applied, tables, p)}
+    snaps = {op.table: op.apply(tables[op.table], applied, tables, p)}
     if op.entity == "stop_locations" and op.action == "delete":
-        out["waypoints"] = unlink_waypoints(tables["waypoints"], applied.select("target_id"))
-    return out
+        snaps["waypoints"] = unlink_waypoints(tables["waypoints"], applied.select("target_id"))
+    return ChangeResult(snaps, outcomes(ev, op), [ev])
 
 
-def apply_change_batch(changes: DataFrame, tables: dict[str, DataFrame], p: Params) -> dict[str, DataFrame]:
+def apply_change_batch(changes: DataFrame, tables: dict[str, DataFrame], p: Params) -> ChangeResult:
     """Apply a whole batch of change requests, every entity and action.
 
     All rules see ``tables`` as before the batch.  Applied changes are laid
@@ -856,27 +922,28 @@ def apply_change_batch(changes: DataFrame, tables: dict[str, DataFrame], p: Para
     table name and ``outcomes`` (change_seq, entity, action, status, reason,
     unlinked_waypoints).
     """
-    snaps = dict(tables)
+    snaps = {}
     parts = []
+    evals = []
     deleted_stops = None
     for action in ACTION_ORDER:
         for key, op in OPERATIONS.items():
             if op.action != action:
                 continue
             ev = evaluate_once(op, changes, tables, p)
+            evals.append(ev)
             if key == "stop_locations.delete":
                 ev = stop_delete_outcome(ev)
                 deleted_stops = ev.filter(F.col("status") == "applied").select("target_id")
             else:
                 ev = ev.withColumn("unlinked_waypoints", F.lit(None).cast("long"))
             applied = ev.filter(F.col("status") == "applied")
-            snaps[op.table] = op.apply(snaps[op.table], applied, tables, p)
+            snaps[op.table] = op.apply(snaps.get(op.table, tables[op.table]), applied, tables, p)
             parts.append(ev.select("change_seq", "entity", "action", "status", "reason", "unlinked_waypoints"))
     if deleted_stops is not None:
-        snaps["waypoints"] = unlink_waypoints(snaps["waypoints"], deleted_stops)
+        snaps["waypoints"] = unlink_waypoints(snaps.get("waypoints", tables["waypoints"]), deleted_stops)
     known = F.concat_ws(".", "entity", "action").isin(list(OPERATIONS))
     parts.append(changes.filter(~F.coalesce(known, F.lit(False))).select(
         "change_seq", "entity", "action", F.lit("refused").alias("status"), F.lit("unsupported").alias("reason"),
         F.lit(None).cast("long").alias("unlinked_waypoints")))
-    snaps["outcomes"] = reduce(DataFrame.unionByName, parts)
-    return snaps
+    return ChangeResult(snaps, reduce(DataFrame.unionByName, parts), evals)

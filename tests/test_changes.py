@@ -164,6 +164,20 @@ def test_batch_never_creates_a_breach_and_reports_every_request(spark, data_root
     seqs = [r.change_seq for r in out["outcomes"].collect()]
     assert sorted(seqs) == sorted(r.change_seq for r in reqs.collect())
     after = {n: out.get(n, before[n]) for n in names}
+    assert set(out.snapshots) <= set(names)
     old = set(map(tuple, quality.constraint_audit(before).collect()))
     new = set(map(tuple, quality.constraint_audit(after).collect()))
     assert new - old == set(), sorted(new - old)[:10]
+
+
+def test_absent_fields_take_defaults(spark, tables):
+    got, out = _run(spark, tables, "vehicle_assignments", "insert", [
+        (1, 3, "customer", "vehicle_assignments", "insert", None, None, '{"vehicle_id": 11, "driver_id": 21}'),
+    ])
+    assert got == {1: ("applied", None)}
+    row = [r for r in out["vehicle_assignments"].collect() if r.vehicle_id == 11][0]
+    assert row.assigned_date == dt.date(2026, 3, 30) and row.released_date is None and row.notes is None
+    got, _ = _run(spark, tables, "vehicles", "insert", [
+        (1, 2, "customer", "vehicles", "insert", None, None, '{"brand": "NoPlate"}'),
+    ])
+    assert got == {1: ("refused", "invalid")}
