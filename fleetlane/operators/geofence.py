@@ -270,3 +270,31 @@ def geofence_repair(waypoints: DataFrame, telemetry: DataFrame, stops: DataFrame
     next_id = _max_id(waypoints) + 1
     return kept.select(schemas.columns(schemas.WAYPOINTS)).unionByName(
         carried.select(schemas.columns(schemas.WAYPOINTS))).unionByName(_with_new_ids(new, next_id))
+
+
+def late_pings(telemetry: DataFrame) -> DataFrame:
+    """Valid-fix pings that arrived after a later-recorded ping of their vehicle.
+
+    Taking each vehicle's valid-fix pings in arrival order ``(received_at,
+    id)``, a ping is late when its ``recorded_at`` is older than the newest
+    ``recorded_at`` among the pings that arrived before it: detection that
+    follows arrival order cannot apply it, and :func:`geofence_repair`
+    rebuilds the visits it affects.  Output: ``telemetry_id, vehicle_id,
+    recorded_at, received_at, last_processed_at`` (that newest earlier time).
+
+    The running maximum is taken inside ``(vehicle, arrival hour)`` windows
+    and stitched with a per-(vehicle, hour) table of maxima, so no task
+    holds a whole vehicle's history.
+    """
+    p = telemetry.filter(F.col("fix_valid")).select("vehicle_id", "id", "recorded_at", "received_at") \
+        .withColumn("_b", F.floor(F.unix_micros(F.col("received_at")) / F.lit(BUCKET_MICROS)))
+    before = Window.partitionBy("vehicle_id", "_b").orderBy("received_at", "id") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    p = p.withColumn("_prev_in", F.max("recorded_at").over(before))
+    buckets = p.groupBy("vehicle_id", "_b").agg(F.max("recorded_at").alias("_bmax"))
+    earlier = Window.partitionBy("vehicle_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select("vehicle_id", "_b", F.max("_bmax").over(earlier).alias("_prev_b"))
+    out = p.join(buckets, ["vehicle_id", "_b"]).withColumn(
+        "last_processed_at", F.greatest(F.col("_prev_in"), F.col("_prev_b")))
+    return out.filter(F.col("recorded_at") < F.col("last_processed_at")).select(
+        F.col("id").alias("telemetry_id"), "vehicle_id", "recorded_at", "received_at", "last_processed_at")

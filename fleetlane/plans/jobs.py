@@ -492,3 +492,8 @@ def geofence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream_jobs.stream_geofence(spark, stream_path(tables_dir, "telemetry"), tables, store, checkpoint)
     out = stream_jobs.latest_waypoints(spark, store)
     return out if out is not None else _t(spark, tables_dir, "waypoints")
+
+
+def late_ping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid-fix pings that arrived after a later-recorded ping of their vehicle."""
+    return geofence.late_pings(_t(spark, tables_dir, "telemetry"))
