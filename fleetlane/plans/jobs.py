@@ -497,3 +497,8 @@ def geofence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_ping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid-fix pings that arrived after a later-recorded ping of their vehicle."""
     return geofence.late_pings(_t(spark, tables_dir, "telemetry"))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused raw messages per reason, device and day of arrival."""
+    return ingest.quarantine_summary(_t(spark, tables_dir, "raw_pings"), _t(spark, tables_dir, "sensors"))
