@@ -225,3 +225,32 @@ def summary_refresh(existing: DataFrame, new_pings: DataFrame, telemetry: DataFr
     """
     fresh = daily_summary(telemetry, waypoints, assignments, as_of, now, dates=touched_date_list(new_pings))
     return summary_upsert(existing, fresh)
+
+
+def visit_dwell_stats(waypoints: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per linked stop and UTC day of arrival: visits, open and closed ones,
+    and the dwell of closed visits in whole seconds (each visit's departure
+    minus arrival, truncated): total, exact mean rounded half away from zero,
+    and maximum.  Closed visits that depart before they arrive count as
+    closed but add no dwell.  Visits without a stop link are left out.
+
+    A grouped aggregate over visits, combined map-side, then one lookup of
+    each stop's vehicle and name.
+    """
+    w = waypoints.filter(F.col("stop_location_id").isNotNull()).select(
+        "stop_location_id", utc_date(F.col("arrived_at")).alias("visit_date"), "departed_at",
+        F.when(F.col("departed_at") >= F.col("arrived_at"),
+               F.expr("(unix_micros(departed_at) - unix_micros(arrived_at)) div 1000000")).alias("dwell_s"))
+    agg = w.groupBy("stop_location_id", "visit_date").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if(F.col("departed_at").isNull()).alias("open_visits"),
+        F.count("departed_at").alias("closed_visits"),
+        F.sum("dwell_s").alias("total_dwell_s"),
+        F.count("dwell_s").alias("_n"),
+        F.max("dwell_s").alias("max_dwell_s"))
+    names = stops.select(F.col("id").alias("stop_location_id"), "vehicle_id", F.col("name").alias("stop_name")) \
+        .dropDuplicates(["stop_location_id"])
+    return agg.join(names, "stop_location_id", "left").select(
+        "stop_location_id", "vehicle_id", "stop_name", "visit_date", "visits", "open_visits", "closed_visits",
+        "total_dwell_s", exact_mean(F.col("total_dwell_s"), F.col("_n")).cast("long").alias("avg_dwell_s"),
+        "max_dwell_s")

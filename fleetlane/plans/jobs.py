@@ -502,3 +502,8 @@ def late_ping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused raw messages per reason, device and day of arrival."""
     return ingest.quarantine_summary(_t(spark, tables_dir, "raw_pings"), _t(spark, tables_dir, "sensors"))
+
+
+def visit_dwell_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and dwell time per stop and day of arrival."""
+    return summaries.visit_dwell_stats(_t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "stop_locations"))
