@@ -184,7 +184,8 @@ def geofence_visits(telemetry: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def geofence_visits_incremental(waypoints: DataFrame, telemetry: DataFrame, stops: DataFrame,
-                                since=None, batch: DataFrame | None = None) -> DataFrame:
+                                since=None, batch: DataFrame | None = None,
+                                id_floor: Column | None = None) -> DataFrame:
     """Continue stored visits with a batch of newer pings.
 
     The batch is ``batch`` when given, else the telemetry rows received at or
@@ -194,7 +195,8 @@ def geofence_visits_incremental(waypoints: DataFrame, telemetry: DataFrame, stop
     inside ping came just before the first remaining one.  Closing sets
     ``departed_at`` on every open waypoint of the pair.  Returns the whole
     waypoints table afterwards: stored rows unchanged except ``departed_at``
-    where closed, plus new visits with ids above every stored id.
+    where closed, plus new visits with ids above every stored id (and above
+    ``id_floor`` when given, for callers that pass only the open visits).
     """
     stops = stops.dropDuplicates(["id"])
     if batch is None:
@@ -231,7 +233,8 @@ def geofence_visits_incremental(waypoints: DataFrame, telemetry: DataFrame, stop
     ).select(schemas.columns(schemas.WAYPOINTS))
 
     fresh = _visit_rows(runs.filter(~F.col("carried")), stops)
-    return stored.unionByName(_with_new_ids(fresh, _max_id(waypoints) + 1))
+    floor = _max_id(waypoints) if id_floor is None else F.greatest(_max_id(waypoints), id_floor)
+    return stored.unionByName(_with_new_ids(fresh, floor + 1))
 
 
 def _max_id(waypoints: DataFrame) -> Column:
