@@ -29,6 +29,7 @@ LEXICON_WORDS = 1 << 16
 # Longer words are left to exact merging.
 LONGEST = 32
 _REMEMBERED = 300_000
+_NEVER = 1 << 30
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # A word may start at white space that one of these follows: no white space
@@ -53,6 +54,8 @@ class Vocabulary:
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
         self.ranks = {(a, b): i for i, (a, b) in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
+        if odd := [t for t in self.special if not regex.fullmatch(r"<\|\w+\|>", t)]:
+            raise ValueError(f"special tokens must look like <|name|>: {odd}")
         self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.letters = byte_letters()
 
@@ -60,6 +63,17 @@ class Vocabulary:
         """Ids of one word: neighbours merge by rank, the leftmost of equal ones first."""
         parts: list[str | None] = [self.letters[b] for b in word.encode()]
         n, ranks = len(parts), self.ranks
+        if n <= LONGEST:  # looking at all pairs again is quicker than keeping a queue of them
+            rank = [ranks.get(pair, _NEVER) for pair in zip(parts, parts[1:], strict=False)]
+            while rank and (best := min(rank)) != _NEVER:
+                i = rank.index(best)
+                parts[i : i + 2] = [parts[i] + parts[i + 1]]
+                del rank[i]
+                if i:
+                    rank[i - 1] = ranks.get((parts[i - 1], parts[i]), _NEVER)
+                if i < len(rank):
+                    rank[i] = ranks.get((parts[i], parts[i + 1]), _NEVER)
+            return [self.ids[p] for p in parts]
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         heap = [(r, i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False))
                 if (r := ranks.get((a, b))) is not None]
@@ -101,9 +115,13 @@ class Vocabulary:
 
 
 def split(part: np.ndarray, offsets: np.ndarray) -> words.Words:
-    """Cut texts before white space that a word follows: no id ever spans such a place."""
+    """Cut texts before white space that a word follows, and between words and punctuation.
+
+    No id ever spans such a place.
+    """
     starts = np.zeros(len(part), bool)
     starts[:-1] = _SPACES[part[:-1]] & _FOLLOWS[part[1:]]
+    starts[words.joints(part)] = True
     last = offsets[1:][offsets[1:] > 0] - 1
     starts[last] = False  # white space at the end of a text
     starts[offsets[:-1][np.diff(offsets) > 0]] = True

@@ -127,19 +127,18 @@ def _by_key(work):
 
 
 def _candidates(max_bits: int):
-    """Lines of a key that are within ``max_bits`` of another one, each once."""
+    """Fingerprints of a key that several lines have, or that are within ``max_bits`` of another one."""
 
-    def work(key, fp, line) -> pa.RecordBatch:
-        key, fp, line = key.to_numpy(), fp.to_numpy().view(np.uint64), line.to_numpy()
-        near, at, step = np.zeros(len(key), bool), np.arange(len(key)), 0
+    def work(key, fp, near) -> pa.RecordBatch:
+        key, fp, near = key.to_numpy(), fp.to_numpy().view(np.uint64), near.to_numpy().copy()
+        at, step = np.arange(len(key)), 0
         while len(at):
             step += 1
             at = at[at + step < len(key)]
             at = at[key[at] == key[at + step]]
             close = at[np.bitwise_count(fp[at] ^ fp[at + step]) <= max_bits]
             near[close] = near[close + step] = True
-        return pa.RecordBatch.from_arrays([pa.array(key[near]), pa.array(fp[near].view(np.int64)), pa.array(line[near])],
-                                          ["key", "fp", "line"])
+        return pa.RecordBatch.from_arrays([pa.array(key[near]), pa.array(fp[near].view(np.int64))], ["key", "fp"])
 
     return _by_key(work)
 
@@ -176,9 +175,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_bits: in
     place = F.struct("doc_id", "copy", "number")
     merged = materialize(spark, lines.groupBy("line").agg(F.min("fp").alias("fp"), F.min(place).alias("first")), "merged_lines")
 
-    keys = merged.select(F.explode(block_keys(F.col("fp"), max_bits, BLOCKS)).alias("key"), "fp", "line")
-    near = materialize(spark, keys.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _candidates(max_bits), "key long, fp long, line long"), "similar_lines")
+    # four bytes of a key and the fingerprint are all that has to be dealt out this often
+    keys = merged.groupBy("fp").count().select(
+        F.explode(block_keys(F.col("fp"), max_bits, BLOCKS)).cast("int").alias("key"), "fp", (F.col("count") > 1).alias("near"))
+    near = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_candidates(max_bits), "key int, fp long")
+    near = materialize(spark, near.join(merged, "fp").select("key", "fp", "line"), "similar_lines")
     wanted = merged.join(near.select("line").distinct(), "line").groupBy("first.doc_id", "first.copy").agg(
         F.collect_list(F.struct(F.col("first.number"), "line")).alias("wanted"))
     normal = F.pandas_udf(lambda s: s.map(lambda t: _normal(t.encode())), "string")

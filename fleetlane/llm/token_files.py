@@ -8,6 +8,7 @@ can begin anywhere and decode with a few array operations.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlane.llm import words
+from fleetlane.llm.lexicon import byte_letters
 
 # Ids per block.
 BLOCK = 4096
@@ -25,6 +27,9 @@ BLOCK = 4096
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60, 60])
 ASIDE = 14
+_INSIDE = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+# Lower-case letters of Latin-1, in UTF-8.
+_LATIN = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 # Words whose ids a task remembers.
 _REMEMBERED = 300_000
 
@@ -87,24 +92,38 @@ def unpack(packed: np.ndarray, offsets: np.ndarray, aside: np.ndarray, n: int) -
 class Encoder:
     """Ids of whole texts, asking the tokenizer once per distinct word.
 
-    Only for tokenizers that drop white space and never join across it.
+    Only for byte-level tokenizers that drop white space and case and split
+    words from punctuation, so that a word's ids don't depend on what is
+    around it.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.letters = str.maketrans(dict(enumerate(byte_letters())))
         self.known: dict[bytes, bytes] = {}
 
+    def _encode(self, word: bytes) -> list[int]:
+        if word.isalpha():  # ASCII letters are what the model itself reads
+            return [t.id for t in self.tokenizer.model.tokenize(word.decode())]
+        if _LATIN.fullmatch(word):  # so are letters with an accent, once their bytes are spelled out
+            return [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(self.letters))]
+        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+
     def __call__(self, part: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts whose joined bytes are ``part``, and how many each text has."""
-        found = words.split(part, offsets, ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32]))
+        if b"<|" not in part.tobytes():  # special tokens are only found in their own case
+            part = words.lower_latin(part)
+            plain = True
+        else:
+            plain = False
+        found = words.split(part, offsets, _INSIDE, words.joints(part))
         different, place = words.distinct(part, found)
         if len(self.known) > _REMEMBERED:
             self.known.clear()
-        new = [w for w in different if w not in self.known]
-        for i in range(0, len(new), 4096):
-            some = new[i : i + 4096]
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(some, coded, strict=True))
+        for w in different:
+            if w not in self.known:
+                ids = self._encode(w) if plain else self.tokenizer.encode(w.decode(), add_special_tokens=False).ids
+                self.known[w] = np.array(ids, np.uint32).tobytes()
         ids = [self.known[w] for w in different]
         ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
         flat, n = words.gather(np.frombuffer(b"".join(ids), np.uint32), ends, place)

@@ -20,6 +20,9 @@ _PRIME = np.uint64(0x100000001B3)
 _START = np.uint64(0xCBF29CE484222325)
 # Longer words are hashed one by one: they are rare, and may be very long.
 _VECTOR_BYTES = 48
+# 1 for letters, 2 for punctuation
+_KIND = np.array([1 if chr(b).isalpha() else 2 if chr(b) in "!\"#$%&()*+,-./:;=?@[\\]^_`{}~" else 0
+                  for b in range(128)] + [0] * 128, np.uint8)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,13 +65,29 @@ class Words:
     text: np.ndarray
 
 
-def split(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
-    """Runs of bytes for which ``inside`` (a table of 256 booleans) holds."""
+def joints(data: np.ndarray) -> np.ndarray:
+    """Places where a Latin letter meets ASCII punctuation, either way round.
+
+    Tokenizers that split letters from other characters never join across
+    them.  Apostrophes don't count, as contractions span them, nor do the signs
+    that special tokens such as ``<|endoftext|>`` are written with.
+    """
+    kind = _KIND[data]
+    accented = np.flatnonzero(data[:-1] == 0xC3)
+    accented = accented[~np.isin(data[accented + 1], [0x97, 0xB7])]
+    kind[accented] = kind[accented + 1] = 1
+    return np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1
+
+
+def split(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """Runs of bytes for which ``inside`` (a table of 256 booleans) holds, also split at ``cuts``."""
     is_in = np.zeros(len(data) + 1, bool)
     is_in[:-1] = inside[data]
     fresh = is_in.copy()
     fresh[1:] &= ~is_in[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]
+    if cuts is not None:
+        edges = np.concatenate([edges, cuts])
     fresh[edges] = is_in[edges]
     start = np.flatnonzero(fresh)
     # a word ends before the next byte outside, or where the next word starts
