@@ -176,8 +176,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_bits: in
     merged = materialize(spark, lines.groupBy("line").agg(F.min("fp").alias("fp"), F.min(place).alias("first")), "merged_lines")
 
     # four bytes of a key and the fingerprint are all that has to be dealt out this often
-    keys = merged.groupBy("fp").count().select(
-        F.explode(block_keys(F.col("fp"), max_bits, BLOCKS)).cast("int").alias("key"), "fp", (F.col("count") > 1).alias("near"))
+    short = F.transform(block_keys(F.col("fp"), max_bits, BLOCKS), lambda key: F.shiftright(key, 32).cast("int"))
+    keys = merged.groupBy("fp").count().select(F.explode(short).alias("key"), "fp", (F.col("count") > 1).alias("near"))
     near = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_candidates(max_bits), "key int, fp long")
     near = materialize(spark, near.join(merged, "fp").select("key", "fp", "line"), "similar_lines")
     wanted = merged.join(near.select("line").distinct(), "line").groupBy("first.doc_id", "first.copy").agg(
