@@ -27,7 +27,3 @@ def timestamp_lit(value: dt.datetime | str) -> Column:
         value = value.replace(tzinfo=dt.timezone.utc)
     micros = int(value.timestamp()) * 1_000_000 + value.microsecond
     return F.timestamp_micros(F.lit(micros))
-
-
-def as_date(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

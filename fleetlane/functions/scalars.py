@@ -70,7 +70,7 @@ def variant_kind_sql(v: str) -> str:
 
 
 def js_number_sql(v: str, kind: str, text: str) -> str:
-    """SQL text of :func:`js_number` given the VARIANT column ``v``, its kind
+    """SQL text of a value as a number, given the VARIANT column ``v``, its kind
     column and its text column (the string value when a string)."""
     return (f"CASE WHEN {kind} = 'number' THEN try_variant_get({v}, '$', 'double') "
             f"WHEN {kind} = 'boolean' THEN CASE WHEN try_variant_get({v}, '$', 'boolean') THEN 1.0D ELSE 0.0D END "
@@ -97,33 +97,6 @@ def _as_string(v: Column) -> Column:
     return F.try_variant_get(v, "$", "string")
 
 
-def js_number(v: Column) -> Column:
-    """A JSON value read as a number, as JavaScript's ``Number()`` would for
-    the inputs devices send: numbers as they are, ``true``/``false`` as 1/0,
-    strings holding a decimal number after trimming (blank as 0).  Anything
-    else (null, absent, objects, arrays, hex or other text) is NULL.
-    Returned as DOUBLE, the precision JavaScript works in.
-    """
-    kind = variant_kind(v)
-    text = _as_string(v)
-    return (
-        F.when(kind == "number", F.try_variant_get(v, "$", "double"))
-        .when(kind == "boolean", F.when(F.try_variant_get(v, "$", "boolean"), 1.0).otherwise(0.0))
-        .when((kind == "string") & text.rlike(BLANK_STRING), F.lit(0.0))
-        .when((kind == "string") & text.rlike(DECIMAL_STRING), F.trim(text).try_cast("double"))
-    )
-
-
-def is_numeric(v: Column) -> Column:
-    """True when a JSON value can be stored in a numeric column as sent:
-    a JSON number or a string holding a decimal number."""
-    kind = variant_kind(v)
-    return F.coalesce(
-        (kind == "number") | ((kind == "string") & _as_string(v).rlike(DECIMAL_STRING)),
-        F.lit(False),
-    )
-
-
 def js_truthy(v: Column) -> Column:
     """JavaScript truthiness of a present, non-null JSON value: ``false``, 0
     and the empty string are false, everything else (the string "false"
@@ -138,33 +111,16 @@ def js_truthy(v: Column) -> Column:
     )
 
 
-def js_falsy_or_missing(v: Column) -> Column:
-    """True when a value is absent, JSON null, or falsy."""
-    return F.coalesce(~js_truthy(v), F.lit(True))
-
-
 def to_decimal(x: Column, precision: int, scale: int) -> Column:
     """Round a double half away from zero into DECIMAL(p,s); NULL on overflow."""
     return x.try_cast(f"decimal({precision},{scale})")
 
 
-def fits_decimal(x: Column, precision: int, scale: int) -> Column:
-    """True when a non-NULL double rounds into DECIMAL(p,s) without overflow."""
-    return to_decimal(x, precision, scale).isNotNull()
-
-
 # ---------------------------------------------------------------------- dates
 
 DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def date_from_prefix(text: Column) -> Column:
-    """The calendar date written in the first ten characters (YYYY-MM-DD), or
-    NULL when they are not a valid date."""
-    head = F.substring(text, 1, 10)
-    return F.when(text.rlike(DATE_PREFIX), head.try_cast("date"))
-
-
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     """Timestamp of Unix seconds, truncated to whole milliseconds.
 

@@ -137,7 +137,13 @@ def any_of(conds: list[Column]) -> Column:
 
 
 def iso_timestamp(name: str) -> Column:
-    return text(name).try_cast("timestamp")
+    """A time with its date; NULL for anything else, such as a time of day alone."""
+    return F.when(text(name).rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"), text(name).try_cast("timestamp"))
+
+
+def full_date(name: str) -> Column:
+    """The date of a full date or of a valid time; NULL for anything else."""
+    return F.when(iso_timestamp(name).isNotNull(), prefix_date(name))
 
 
 def prefix_date(name: str) -> Column:
@@ -198,13 +204,15 @@ def requests_for(changes: DataFrame, entity: str, action: str) -> DataFrame:
 
 def _resolve_conflicts(reqs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Among passing requests sharing a non-NULL key value, all but the lowest
-    ``change_seq`` get ``conflict``."""
+    ``change_seq`` get ``conflict``.  The winners of every key come from the
+    same requests, so the order of the keys makes no difference."""
+    passing = reqs.filter(F.col("reason").isNull())
     for i, k in enumerate(keys):
-        passing = reqs.filter(F.col("reason").isNull() & F.col(k).isNotNull())
-        winners = passing.groupBy(k).agg(F.min("change_seq").alias(f"_win{i}"))
+        winners = passing.filter(F.col(k).isNotNull()).groupBy(k).agg(F.min("change_seq").alias(f"_win{i}"))
         reqs = reqs.join(winners, k, "left")
-        lost = F.col("reason").isNull() & F.col(f"_win{i}").isNotNull() & (F.col("change_seq") != F.col(f"_win{i}"))
-        reqs = reqs.withColumn("reason", F.when(lost, F.lit("conflict")).otherwise(F.col("reason"))).drop(f"_win{i}")
+    wins = [f"_win{i}" for i in range(len(keys))]
+    lost = F.col("reason").isNull() & any_of([F.col("change_seq") != F.col(w) for w in wins]) if wins else F.lit(False)
+    reqs = reqs.withColumn("reason", F.when(lost, F.lit("conflict")).otherwise(F.col("reason"))).drop(*wins)
     return reqs.withColumn("status", F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("refused")))
 
 
@@ -394,7 +402,7 @@ DRIVER_FIELDS = ("full_name", "license_no", "phone", "birth_date", "is_active")
 
 def _bad_birth_date() -> Column:
     given = present("birth_date") & ~is_null("birth_date")
-    return given & text("birth_date").try_cast("date").isNull()
+    return given & full_date("birth_date").isNull()
 
 
 def validate_driver_insert(reqs, t, p):
@@ -405,7 +413,7 @@ def validate_driver_insert(reqs, t, p):
     r = r.join(taken, (F.col("actor_id") == F.col("_u")) & (F.col("v_license") == F.col("_l")), "left") \
         .drop("_u", "_l").withColumn("license_taken", F.coalesce("license_taken", F.lit(False)))
     r = r.withColumn("reason", first_reason([
-        ("invalid", absent_null_or_empty("full_name") | (given_date & text("birth_date").try_cast("date").isNull())),
+        ("invalid", absent_null_or_empty("full_name") | (given_date & full_date("birth_date").isNull())),
         ("duplicate", F.col("license_taken")),
     ]))
     return r.withColumn("k_license", F.when(F.col("v_license").isNotNull(),
@@ -416,7 +424,7 @@ def apply_driver_insert(snapshot, applied, t, p):
     rows = applied.select(
         _new_id(snapshot).alias("id"), F.col("actor_id").alias("user_id"), text("full_name").alias("full_name"),
         F.col("v_license").alias("license_no"), _null_if_empty("phone").alias("phone"),
-        _null_if_empty("birth_date").try_cast("date").alias("birth_date"), F.lit(True).alias("is_active"),
+        full_date("birth_date").alias("birth_date"), F.lit(True).alias("is_active"),
         timestamp_lit(p.now).alias("created_at"))
     return snapshot.unionByName(_conform(rows, schemas.DRIVERS))
 
@@ -446,7 +454,7 @@ def validate_driver_patch(reqs, t, p):
 def apply_driver_patch(snapshot, applied, t, p):
     return _patch(snapshot, applied, {
         "full_name": ("full_name", text("full_name")), "license_no": ("license_no", text("license_no")),
-        "phone": ("phone", text("phone")), "birth_date": ("birth_date", text("birth_date").try_cast("date")),
+        "phone": ("phone", text("phone")), "birth_date": ("birth_date", full_date("birth_date")),
         "is_active": ("is_active", F.coalesce(truthy("is_active"), F.lit(False))),
     }, schemas.DRIVERS)
 
@@ -606,7 +614,7 @@ def validate_stop_insert(reqs, t, p):
     r = r.withColumn("reason", first_reason([
         ("invalid", falsy("vehicle_id") | falsy("name") | ~present("lat") | ~present("lon") | bad_kind),
         ("forbidden", ~F.col("owns")),
-        ("invalid", ~_numeric("lat") | ~_numeric("lon")),
+        ("invalid", ~_numeric("lat") | ~_numeric("lon") | (~falsy("radius_m") & whole("radius_m").isNull())),
     ]))
     return r.withColumn("v_kind", F.when(falsy("kind"), F.lit("stop")).otherwise(text("kind")))
 
@@ -629,10 +637,11 @@ def validate_stop_patch(reqs, t, p):
     bad_kind = present("kind") & ~F.coalesce(text("kind").isin(*KINDS), F.lit(False))
     nulls = any_of([is_null(n) for n in ("name", "lat", "lon", "radius_m", "is_active")])
     bad_coord = (present("lat") & ~_numeric("lat")) | (present("lon") & ~_numeric("lon"))
+    bad_radius = present("radius_m") & whole("radius_m").isNull()
     r = r.withColumn("reason", first_reason([
         ("not_found", ~F.col("stp_exists")),
         ("forbidden", F.col("forbidden")),
-        ("invalid", bad_kind | nulls | bad_coord | ~any_present(STOP_FIELDS)),
+        ("invalid", bad_kind | nulls | bad_coord | bad_radius | ~any_present(STOP_FIELDS)),
     ]))
     return r.withColumn("k_target", F.col("target_id"))
 
@@ -713,8 +722,9 @@ def validate_waypoint_insert(reqs, t, p):
         ("not_found", ~F.col("rv_exists")),
         ("invalid", ~present("lat") | ~present("lon") | absent_null_or_empty("arrived_at") | _out_of_range()
          | ~_numeric("lat") | ~_numeric("lon")),
-        ("not_found", F.col("v_driver").isNotNull() & ~F.col("driver_ok")),
-        ("invalid", (departed < arrived) | bad_time),
+        ("not_found", ~absent_null_or_empty("driver_id") & ~F.col("driver_ok")),
+        ("invalid", (departed < arrived) | bad_time | any_of([
+            _load(n).isNull() for n in ("load_received_kg", "load_delivered_kg")])),
     ]))
     return r
 
@@ -750,10 +760,12 @@ def validate_waypoint_patch(reqs, t, p):
     dep = F.when(present("departed_at"), iso_timestamp("departed_at")).otherwise(F.col("wp_departed_at"))
     unparseable = (present("arrived_at") & ~is_null("arrived_at") & iso_timestamp("arrived_at").isNull()) | \
         (present("departed_at") & ~is_null("departed_at") & iso_timestamp("departed_at").isNull())
+    bad_number = any_of([present(n) & decimal(n, p, s).isNull() for n, p, s in (
+        ("lat", 10, 7), ("lon", 10, 7), ("load_received_kg", 10, 2), ("load_delivered_kg", 10, 2))])
     r = r.withColumn("reason", first_reason([
         ("forbidden", F.col("forbidden")),
         ("not_found", ~F.col("wp_mine")),
-        ("invalid", _out_of_range() | nulls | (present("driver_id") & ~is_null("driver_id") & ~F.col("driver_known"))
+        ("invalid", _out_of_range() | nulls | bad_number | (present("driver_id") & ~is_null("driver_id") & ~F.col("driver_known"))
          | (dep < arr) | unparseable | ~any_present(WAYPOINT_FIELDS)),
     ]))
     return r.withColumn("k_target", F.col("target_id"))

@@ -243,36 +243,46 @@ def _max_id(waypoints: DataFrame) -> Column:
 
 
 def geofence_repair(waypoints: DataFrame, telemetry: DataFrame, stops: DataFrame) -> DataFrame:
-    """Rebuild visits from all pings and carry stored edits over by visit id.
+    """Rebuild visits from all pings and keep every manual edit.
 
     Stored visits at a vehicle's own active stops are replaced by the rebuilt
-    ones.  A rebuilt visit with the same vehicle, stop and arrival time as a
-    stored one takes that stored row's id, driver, loads and notes; other
-    rebuilt visits get ids above every stored id.  Stored visits of inactive
-    stops, unlinked and hand-entered visits stay as they are.
+    ones.  A stored visit belongs to the rebuilt visit of its vehicle and stop
+    that it overlaps, the one with the closest arrival if there are several;
+    that visit takes its id, driver, loads and notes.  If several stored visits
+    belong to one, an edited one goes first, then the closest, then the lowest
+    id.  Edited visits (with a driver, a load or notes) that no rebuilt visit
+    takes over stay as they are, as do visits of inactive stops and those
+    without a stop.  Other rebuilt visits get ids above every stored id.
     """
     stops = stops.dropDuplicates(["id"])
     key = ["vehicle_id", "stop_location_id"]
+    columns = schemas.columns(schemas.WAYPOINTS)
     fences = active_stops(stops).select(*key)
-    fenced = waypoints.join(fences, key, "left_semi")
+    fenced = waypoints.join(fences, key, "left_semi").withColumn(
+        "edited", F.col("driver_id").isNotNull() | F.col("notes").isNotNull()
+        | (F.coalesce("load_received_kg", F.lit(0)) != 0) | (F.coalesce("load_delivered_kg", F.lit(0)) != 0))
     kept = waypoints.join(fences, key, "left_anti")
 
     pings = telemetry.filter(F.col("fix_valid")).select("vehicle_id", "id", "recorded_at", "lat", "lon")
     rebuilt = _visit_rows(visit_runs(inside_pairs(sequence_pings(pings), stops)), stops)
 
-    old = fenced.groupBy(*key, "arrived_at").agg(
-        F.min_by(F.struct("id", "driver_id", "load_received_kg", "load_delivered_kg", "notes"), F.col("id"))
-        .alias("o"))
-    matched = rebuilt.join(old, key + ["arrived_at"], "left")
-    carried = matched.filter(F.col("o").isNotNull()).select(
-        F.col("o.id").alias("id"), "vehicle_id", F.col("o.driver_id").alias("driver_id"), "location_name",
-        "lat", "lon", F.col("o.load_received_kg").alias("load_received_kg"),
-        F.col("o.load_delivered_kg").alias("load_delivered_kg"), "arrived_at", "departed_at",
-        F.col("o.notes").alias("notes"), "stop_location_id")
-    new = matched.filter(F.col("o").isNull()).drop("o")
-    next_id = _max_id(waypoints) + 1
-    return kept.select(schemas.columns(schemas.WAYPOINTS)).unionByName(
-        carried.select(schemas.columns(schemas.WAYPOINTS))).unionByName(_with_new_ids(new, next_id))
+    spans = rebuilt.select(*key, F.col("arrived_at").alias("from"), F.col("departed_at").alias("to"))
+    gap = F.abs(F.unix_micros("arrived_at") - F.unix_micros("from"))
+    owners = fenced.join(spans, key).filter(
+        (F.coalesce("to", "arrived_at") >= F.col("arrived_at"))
+        & (F.coalesce("departed_at", "from") >= F.col("from"))
+    ).groupBy("id", *key, "edited").agg(F.min(F.struct(gap.alias("gap"), "from")).alias("m"))
+    taken = owners.groupBy(*key, F.col("m.from").alias("arrived_at")).agg(
+        F.min(F.struct(~F.col("edited"), "m.gap", "id")).getField("id").alias("old_id"))
+    edits = fenced.select(F.col("id").alias("old_id"), *[
+        F.col(c).alias(f"old_{c}") for c in ("driver_id", "load_received_kg", "load_delivered_kg", "notes")])
+    matched = rebuilt.join(taken.join(edits, "old_id"), [*key, "arrived_at"], "left")
+    carried = matched.filter(F.col("old_id").isNotNull()).select(
+        *[F.col(f"old_{c}").alias(c) if f"old_{c}" in matched.columns else F.col(c) for c in columns])
+    new = matched.filter(F.col("old_id").isNull()).select(rebuilt.columns)
+    left = fenced.filter("edited").join(taken, fenced.id == taken.old_id, "left_anti")
+    return kept.select(columns).unionByName(left.select(columns)).unionByName(carried).unionByName(
+        _with_new_ids(new, _max_id(waypoints) + 1))
 
 
 def late_pings(telemetry: DataFrame) -> DataFrame:

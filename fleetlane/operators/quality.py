@@ -57,10 +57,6 @@ def _breach(df: DataFrame, table: str, key: Column, rule: str) -> DataFrame:
                      F.lit(rule).alias("rule"))
 
 
-def _id_key(df: DataFrame) -> Column:
-    return F.col("id")
-
-
 def _duplicates(df: DataFrame, table: str, cols: list[str], rule: str, row_key: Column) -> DataFrame:
     """Every row whose values in ``cols`` (all non-NULL) are shared with another row."""
     keyed = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))

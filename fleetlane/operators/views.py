@@ -144,7 +144,7 @@ def user_search(users: DataFrame, search: str | None = None) -> DataFrame:
     df = users.filter(F.col("is_active"))
     term = (search or "").strip()
     if term:
-        pattern = F.concat(F.lit("%"), F.lower(F.lit(term)), F.lit("%"))
+        pattern = F.concat(F.lit("%"), F.lower(F.lit(term.replace("\\", "\\\\"))), F.lit("%"))
         hit = F.like(F.lower(F.col("username")), pattern) | F.coalesce(
             F.like(F.lower(F.col("full_name")), pattern), F.lit(False))
         df = df.filter(hit)

@@ -29,14 +29,3 @@ def build_session(master: str | None = None, app_name: str = "fleetlane",
     for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
-
-
-def apply_recommended(spark: SparkSession) -> None:
-    """Set the runtime-modifiable settings on an existing session."""
-    for k, v in RECOMMENDED_CONF.items():
-        if k == "spark.ui.enabled":
-            continue
-        try:
-            spark.conf.set(k, v)
-        except Exception:
-            pass

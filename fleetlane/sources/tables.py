@@ -61,11 +61,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(df, schemas.TABLES[name])
 
 
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a fleet table stored at an explicit path (a snapshot folder)."""
-    return conform(spark.read.parquet(path), schemas.TABLES[name])
-
-
 # Values that columns added by later layouts take on rows written before they
 # existed; any other added column is NULL.
 LATER_COLUMN_DEFAULTS = {
@@ -145,18 +140,6 @@ def write_snapshot(df: DataFrame, path: str, *, partition_by: list[str] | None =
     writer.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan produced
-    fewer splits than that (a small file or one large row group), ahead of
-    CPU-heavy per-row work.  Inputs that already arrive in enough splits, as
-    large tables do, are left alone, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def materialize(spark: SparkSession, df: DataFrame, name: str, schema: T.StructType | None = None,
                 **kwargs) -> DataFrame:
     """Write ``df`` to a fresh snapshot and return it read back from storage."""

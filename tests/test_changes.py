@@ -181,3 +181,29 @@ def test_absent_fields_take_defaults(spark, tables):
         (1, 2, "customer", "vehicles", "insert", None, None, '{"brand": "NoPlate"}'),
     ])
     assert got == {1: ("refused", "invalid")}
+
+
+def test_bad_values_are_refused(spark, tables):
+    def codes(entity, action, target, route, bodies):
+        rows = [(i, 2, "customer", entity, action, target, route, b) for i, b in enumerate(bodies)]
+        return [v for _, v in sorted(_run(spark, tables, entity, action, rows)[0].items())]
+
+    here = '"lat": 41, "lon": 29, "arrived_at": "2026-03-20T10:00:00Z"'
+    assert codes("waypoints", "insert", None, 10, [
+        "{" + here + ', "driver_id": "abc"}', '{"lat": 41, "lon": 29, "arrived_at": "12:30"}',
+        "{" + here + ', "load_received_kg": "abc"}', "{" + here + ', "load_received_kg": "12.5"}',
+    ]) == [("refused", "not_found"), ("refused", "invalid"), ("refused", "invalid"), ("applied", None)]
+    assert codes("waypoints", "patch", 60, 10, ['{"lat": "abc"}', '{"load_delivered_kg": ""}']) == [("refused", "invalid")] * 2
+    assert codes("stop_locations", "patch", 40, None, ['{"radius_m": "abc"}']) == [("refused", "invalid")]
+    assert codes("drivers", "insert", None, None, [
+        '{"full_name": "A", "birth_date": "1990"}', '{"full_name": "A", "birth_date": "1990-05-12Tgarbage"}',
+        '{"full_name": "A", "birth_date": "1990-05-12"}']) == [("refused", "invalid")] * 2 + [("applied", None)]
+
+
+def test_conflicts_do_not_depend_on_the_order_of_keys(spark):
+    from fleetlane.operators.changes import _resolve_conflicts
+
+    rows = [(1, "a", 1, None), (2, "a", 2, None), (3, "b", 2, None)]
+    df = spark.createDataFrame(rows, "change_seq long, p string, q int, reason string")
+    for keys in (("p", "q"), ("q", "p")):
+        assert {r.change_seq for r in _resolve_conflicts(df, keys).where("reason is null").collect()} == {1}
