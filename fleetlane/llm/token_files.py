@@ -42,11 +42,22 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids = np.asarray(ids, np.uint64)
     n = len(ids)
     end = np.minimum((np.arange(n) // BLOCK + 1) * BLOCK, n)
-    choice = np.full(n, ASIDE, np.int64)
+    # widths of each block's ids, with room behind them for a word that isn't full
+    wide = np.zeros((-(-n // BLOCK), BLOCK + COUNTS[0]), np.uint8)
+    full = np.zeros(len(wide) * BLOCK, np.uint8)
+    full[:n] = np.frexp(ids.astype(float))[1]
+    wide[:, :BLOCK] = full.reshape(-1, BLOCK)
+    most = {1: wide}  # widest of so many ids from each one on
+    while 2 * max(most) <= COUNTS[0]:
+        k = max(most)
+        most[2 * k] = np.maximum(most[k][:, :-k], most[k][:, k:])
+    choice = np.full((len(wide), BLOCK), ASIDE, np.int8)
     for s in range(ASIDE - 1, -1, -1):  # the selector with most ids that still fits wins
-        wide = np.flatnonzero(ids >> np.uint64(BITS[s]))
-        room = np.append(wide, n)[np.searchsorted(wide, np.arange(n))] - np.arange(n)
-        choice[room >= np.minimum(COUNTS[s], end - np.arange(n))] = s
+        k = 1 << int(COUNTS[s]).bit_length() - 1
+        rest = COUNTS[s] - k
+        widest = np.maximum(most[k][:, :BLOCK], most[k][:, rest : rest + BLOCK])
+        np.copyto(choice, s, where=widest <= BITS[s])
+    choice = choice.ravel()[:n]
     after = np.minimum(np.arange(n) + COUNTS[choice], end).tolist()
     starts, i = [], 0
     while i < n:
@@ -171,7 +182,7 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     little-endian unsigned 32-bit integers.
     """
     files = spark.read.schema(_FIELDS).parquet(path)
-    # one row per file part, so this window is small
+    # one row per file part, so this window and its broadcast are small
     sums = files.groupBy("part").agg(F.sum("n").alias("n")).select(
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("base"))
 
@@ -186,5 +197,5 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                     None, pa.py_buffer(np.append(0, ends * 4)), pa.py_buffer(ids.tobytes())]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays([docs.values, pa.array(starts + start.as_py()), raw], ["doc_id", "start", "ids"])
 
-    return files.join(sums, "part").select(F.col("base") + F.col("before"), "n", "doc_ids", "ends", "words", "offsets", "aside").mapInArrow(
+    return files.join(F.broadcast(sums), "part").select(F.col("base") + F.col("before"), "n", "doc_ids", "ends", "words", "offsets", "aside").mapInArrow(
         run, "doc_id long, start long, ids binary")
