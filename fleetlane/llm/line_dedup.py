@@ -69,19 +69,23 @@ def _normal(raw: bytes) -> str:
     return " ".join(np.where(_INSIDE[data], data, 32).astype(np.uint8).tobytes().decode("utf-8", "replace").split())
 
 
-def _fingerprints(h: np.ndarray, at: np.ndarray, lines: int) -> np.ndarray:
-    """SimHash of each line over its words and pairs of words."""
-    pair = at[1:] == at[:-1]
-    grams = np.concatenate([h, words.mix(h[:-1] * np.uint64(3) + h[1:])[pair]])
-    at = np.concatenate([at, at[1:][pair]])
-    order = np.argsort(at, kind="stable")
-    grams, at = grams[order], at[order]
-    out = np.zeros(lines, np.uint64)
-    first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else at
-    size = np.diff(np.append(first, len(at)))
-    for bit in range(64) if len(at) else ():
-        ones = np.add.reduceat((grams >> np.uint64(bit) & np.uint64(1)).astype(np.int64), first)
-        out[at[first]] |= (2 * ones > size).astype(np.uint64) << np.uint64(bit)
+def _fingerprints(h: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """SimHash of each line over its words and pairs of words.
+
+    ``at`` is the line of each word, ``first`` the first word of each line.
+    A 64-bit sum counts several bits at once, in lanes just wide enough for
+    the longest line.
+    """
+    half = np.diff(first, append=len(h)) - 1  # of n words and n - 1 pairs, rounded down
+    pairs = np.zeros_like(h)
+    pairs[:-1] = np.where(at[1:] == at[:-1], words.mix(h[:-1] * np.uint64(3) + h[1:]), np.uint64(0))
+    width = next(w for w in (8, 16, 32, 64) if 2 * int(half.max()) + 1 < 1 << w)
+    lane, mask = f"u{width // 8}", np.uint64(sum(1 << i for i in range(0, 64, width)))
+    out = np.zeros(len(first), np.uint64)
+    for shift in np.arange(width, dtype=np.uint64):
+        ones = np.add.reduceat((h >> shift & mask) + (pairs >> shift & mask), first)
+        most = ones.view(lane).reshape(len(first), -1) > half.astype(lane)[:, None]
+        out |= most.astype(lane).view(np.uint64)[:, 0] << shift
     return out
 
 
@@ -93,17 +97,18 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = words.lower_latin(data[offsets[a] : offsets[b]])
             off = offsets[a : b + 1] - offsets[a]
             rows, found = words.split(part, off, _BREAK), words.split(part, off, _INSIDE)
+            if not len(found.start):
+                continue
             h, at = words.hashes(part, found), np.searchsorted(rows.start, found.start, "right") - 1
-            place = np.arange(len(at)) - np.searchsorted(at, at)
-            line = np.zeros(len(rows.start), np.uint64)
-            np.add.at(line, at, words.mix(h ^ words.mix(place.astype(np.uint64) + np.uint64(1))))
-            some = np.bincount(at, minlength=len(line)) > 0
+            first = np.flatnonzero(np.diff(at, prepend=-1))
+            place = np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))
+            line = np.add.reduceat(words.mix(h ^ words.mix(place.astype(np.uint64) + np.uint64(1))), first)
+            some = at[first]
             breaks = np.append(0, np.cumsum(part == 10))
-            number = breaks[rows.start] - breaks[off[rows.text]]
             doc = pa.array(rows.text[some] + a)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(number[some]),
-                 pa.array(line[some].view(np.int64)), pa.array(_fingerprints(h, at, len(line))[some].view(np.int64))],
+                [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(breaks[rows.start[some]] - breaks[off[rows.text[some]]]),
+                 pa.array(line.view(np.int64)), pa.array(_fingerprints(h, at, first).view(np.int64))],
                 ["doc_id", "copy", "number", "line", "fp"])
 
 
