@@ -26,14 +26,15 @@ MAX_EPOCH_MS = 253402300799999
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in metres between two points given in degrees."""
+    """Great-circle distance in metres between two points given in degrees;
+    NULL if a coordinate is."""
     rad = F.lit(3.141592653589793 / 180.0)
     la1 = lat1.cast("double")
     la2 = lat2.cast("double")
     dlat = (la2 - la1) * rad
     dlon = (lon2.cast("double") - lon1.cast("double")) * rad
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(la1 * rad) * F.cos(la2 * rad) * F.pow(F.sin(dlon / 2), 2)
-    a = F.least(a, F.lit(1.0))
+    a = F.when(a > 1, F.lit(1.0)).otherwise(a)
     return F.lit(2 * EARTH_RADIUS_M) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlane import schemas
-from fleetlane.operators import changes, geofence, ingest, quality, summaries, views
+from fleetlane.operators import changes, geofence, ingest, quality, routes, summaries, views
 from fleetlane.sources import store as fleet_store
 from fleetlane.sources.raw import telemetry_parse as parse_raw
 from fleetlane.sources.tables import (
@@ -507,3 +507,25 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def visit_dwell_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits and dwell time per stop and day of arrival."""
     return summaries.visit_dwell_stats(_t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "stop_locations"))
+
+
+def distance_driven(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kilometres each vehicle drove each day."""
+    return routes.distance_driven(_t(spark, tables_dir, "telemetry"))
+
+
+def driver_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each driver did each day, by the assignments valid on that date."""
+    return routes.driver_activity(_t(spark, tables_dir, "telemetry"), _t(spark, tables_dir, "waypoints"),
+                                  _t(spark, tables_dir, "vehicle_assignments"))
+
+
+def missed_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active stops that a vehicle on the road did not visit, per day."""
+    return routes.missed_stops(_t(spark, tables_dir, "telemetry"), _t(spark, tables_dir, "stop_locations"),
+                               _t(spark, tables_dir, "waypoints"))
+
+
+def route_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collection runs from route start to route end, with stops served and loads."""
+    return routes.route_runs(_t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "stop_locations"))
