@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def utc_date(ts: Column) -> Column:
@@ -25,5 +26,4 @@ def timestamp_lit(value: dt.datetime | str) -> Column:
         value = dt.datetime.fromisoformat(value)
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    micros = int(value.timestamp()) * 1_000_000 + value.microsecond
-    return F.timestamp_micros(F.lit(micros))
+    return F.timestamp_micros(F.lit((value - EPOCH) // dt.timedelta(microseconds=1)))

@@ -18,9 +18,8 @@ one task (a single vehicle may send a third of all pings):
    ``vehicle_id`` and only pairs inside the fence are kept.
 3. *Islands.*  A visit is a maximal run of consecutive ``seq`` inside one
    fence.  Runs start where ``seq - 1`` is not inside and end where
-   ``seq + 1`` is not; both are anti joins on ``(vehicle, stop, seq)``, keys
-   that spread evenly.  The k-th start of a ``(vehicle, stop)`` pairs with its
-   k-th end, numbered over run boundaries only.
+   ``seq + 1`` is not; one grouped pass on ``(vehicle, stop, seq)``, a key that
+   spreads evenly, finds both.
 """
 
 from __future__ import annotations
@@ -114,9 +113,12 @@ def visit_runs(inside: DataFrame) -> DataFrame:
     One grouped pass finds the run boundaries: every inside row also emits a
     marker at ``seq + 1`` (its successor has a predecessor) and ``seq - 1``
     (its predecessor has a successor); grouping on ``(vehicle, stop, seq)``
-    then tells each inside row whether its neighbours are inside too.  The
-    keys include ``seq``, so the shuffle spreads evenly however many pings a
-    vehicle sends.
+    then tells each inside row whether its neighbours are inside too.  The key
+    is one struct, so that Spark shuffles by all of it rather than keep the
+    rows where a join on ``vehicle_id`` has put them: a vehicle with very many
+    pings is spread over all tasks, and that join can split it.
+
+    Only the first and last row of each run are then ordered per stop.
     """
     key = ["vehicle_id", "stop_location_id"]
     marks = inside.select(*key, "recorded_at", "next_ts", "carried", F.explode(F.array(
@@ -125,20 +127,18 @@ def visit_runs(inside: DataFrame) -> DataFrame:
         F.struct((F.col("seq") - 1).alias("s"), F.lit(2).alias("m")),
     )).alias("x"))
     me = F.col("x.m") == 0
-    flags = marks.groupBy(*key, F.col("x.s").alias("seq")).agg(
+    flags = marks.groupBy(F.struct(*key, F.col("x.s").alias("seq")).alias("at")).agg(
         F.max(me).alias("inside"), F.max(F.col("x.m") == 1).alias("has_prev"),
         F.max(F.col("x.m") == 2).alias("has_next"),
         F.max(F.when(me, F.col("recorded_at"))).alias("recorded_at"),
         F.max(F.when(me, F.col("next_ts"))).alias("next_ts"),
         F.max(F.when(me, F.col("carried"))).alias("carried"),
-    ).filter(F.col("inside"))
-    k = Window.partitionBy(*key).orderBy("seq")
-    starts = flags.filter(~F.col("has_prev")).select(
-        *key, F.col("seq").alias("start_seq"), F.col("recorded_at").alias("arrived_at"), "carried",
-        F.row_number().over(k).alias("_k"))
-    ends = flags.filter(~F.col("has_next")).select(
-        *key, F.col("next_ts").alias("departed_at"), F.row_number().over(k).alias("_k"))
-    return starts.join(ends, key + ["_k"]).drop("_k")
+    ).filter(F.col("inside") & ~(F.col("has_prev") & F.col("has_next"))).select("at.*", "*")
+    # after a run's first row comes its last one, unless they are the same
+    following = F.lead("next_ts").over(Window.partitionBy(*key).orderBy("seq"))
+    return flags.withColumn("departed_at", F.when(F.col("has_next"), following).otherwise(F.col("next_ts"))) \
+        .filter(~F.col("has_prev")).select(
+            *key, F.col("seq").alias("start_seq"), F.col("recorded_at").alias("arrived_at"), "departed_at", "carried")
 
 
 def _visit_rows(runs: DataFrame, stops: DataFrame) -> DataFrame:

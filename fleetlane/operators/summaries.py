@@ -17,6 +17,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ from fleetlane.functions.scalars import exact_mean
 
 KEY = ["vehicle_id", "summary_date"]
 
+# Time ranges that a list of dates becomes in a scan's filter, at most.
+SCAN_RANGES = 16
+
 # Measures a fresh summary overwrites on a stored key; the stored driver_id,
 # total_distance_km, avg_load_kg and created_at are kept.
 REFRESHED_MEASURES = (
@@ -40,8 +45,8 @@ def _restrict_dates(df: DataFrame, date_col: Column, dates: Iterable | DataFrame
                     ts_col: str | None = None) -> DataFrame:
     """Keep rows whose date is in ``dates`` (a list, or a one-column DataFrame).
 
-    For a list, a range filter on the raw timestamp column is added as well:
-    unlike the derived date, Spark pushes it down to the Parquet scan, so
+    For a list, range filters on the raw timestamp column are added as well:
+    unlike the derived date, Spark pushes them down to the Parquet scan, so
     row groups outside the requested days are skipped.
     """
     if dates is None:
@@ -54,12 +59,25 @@ def _restrict_dates(df: DataFrame, date_col: Column, dates: Iterable | DataFrame
     if not values:
         return df.limit(0)
     if ts_col is not None:
-        lo = dt.datetime.combine(min(values), dt.time())
-        hi = dt.datetime.combine(max(values) + dt.timedelta(days=1), dt.time())
-        df = df.filter((F.col(ts_col) >= timestamp_lit(lo)) & (F.col(ts_col) < timestamp_lit(hi)))
+        df = df.filter(reduce(Column.__or__, [
+            F.col(ts_col).between(timestamp_lit(dt.datetime.combine(first, dt.time.min)),
+                                  timestamp_lit(dt.datetime.combine(last, dt.time.max)))
+            for first, last in _date_ranges(values)]))
     return df.filter(date_col.isin(values))
 
 
+def _date_ranges(dates: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
+    """First and last dates of at most ``SCAN_RANGES`` ranges that cover ``dates``.
+
+    The widest gaps are left out, so a single ping dated decades ago does not
+    make a scan read everything since.
+    """
+    days = sorted(set(dates))
+    gaps = sorted(range(1, len(days)), key=lambda i: days[i - 1] - days[i])[: SCAN_RANGES - 1]
+    cuts = [0, *sorted(i for i in gaps if (days[i] - days[i - 1]).days > 1), len(days)]
+    return [(days[a], days[b - 1]) for a, b in pairwise(cuts)]
+
+
 def _hundredths(c: str) -> Column:
     return (F.col(c) * 100).cast("long")
 

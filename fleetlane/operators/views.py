@@ -35,11 +35,12 @@ def latest_position(telemetry: DataFrame) -> DataFrame:
     """Newest ping of every vehicle by ``recorded_at`` (ties to the larger id),
     valid fix or not.
 
-    A grouped ``max_by`` rather than a window: Spark keeps one candidate per
-    vehicle per input partition before the shuffle, so a very busy vehicle
-    costs nothing extra.
+    The newest time per vehicle is a hash aggregate over two columns, combined
+    before the shuffle.  Only the pings recorded at that time are read in full
+    to break ties, so telemetry is never sorted.
     """
-    best = telemetry.groupBy("vehicle_id").agg(
+    newest = telemetry.groupBy("vehicle_id").agg(F.max("recorded_at").alias("recorded_at"))
+    best = telemetry.join(newest, ["vehicle_id", "recorded_at"], "left_semi").groupBy("vehicle_id").agg(
         F.max_by(F.struct(F.col("id").alias("telemetry_id"), *POSITION_COLUMNS),
                  F.struct("recorded_at", "id")).alias("p")
     )

@@ -281,6 +281,22 @@ def summary_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _upsert_and_write(spark, tables_dir, fresh)
 
 
+def legacy_import(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the old-layout export to the telemetry store, each ping once and
+    none that is stored already, and upsert the summaries of all its dates."""
+    export = conform_legacy_telemetry(spark, tables_dir)
+    telemetry = _t(spark, tables_dir, "telemetry")
+    store = new_snapshot_path(spark, "store")
+    new = export.dropDuplicates(["id"]).join(telemetry.select("id"), "id", "left_anti")
+    # in ranges of time, so that a task writes few of the date partitions
+    fleet_store.append_telemetry(new.repartitionByRange("recorded_at", "id"), store, 0)
+    combined = telemetry.unionByName(fleet_store.read_store_telemetry(spark, store))
+    fresh = summaries.daily_summary(
+        combined, _t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "vehicle_assignments"),
+        AS_OF, NOW, dates=summaries.touched_date_list(export))
+    return _upsert_and_write(spark, tables_dir, fresh)
+
+
 # ----------------------------------------------------------------- changes
 
 CHANGE_TABLES = ("users", "vehicles", "drivers", "sensors", "stop_locations", "vehicle_assignments",

@@ -57,7 +57,7 @@ def test_no_python_or_cartesian(frames, name):
 def test_day_filter_reaches_parquet_scan(spark, sf0001):
     t = read_table(spark, sf0001, "telemetry")
     plan = _plan(summaries.daily_telemetry_stats(t, dates=[dt.date(2026, 3, 29)]))
-    assert "GreaterThanOrEqual(recorded_at" in plan and "LessThan(recorded_at" in plan
+    assert "GreaterThanOrEqual(recorded_at" in plan and "LessThanOrEqual(recorded_at" in plan
 
 
 def test_history_uses_partial_group_limit(spark, sf0001):
@@ -69,3 +69,19 @@ def test_latest_position_aggregates_map_side(spark, sf0001):
     plan = _plan(views.latest_position(read_table(spark, sf0001, "telemetry")))
     assert "Window" not in plan and plan.count("HashAggregate") + plan.count("ObjectHashAggregate") \
         + plan.count("SortAggregate") >= 2
+
+
+def test_latest_position_hashes_the_newest_times(spark, sf0001):
+    plan = _plan(views.latest_position(read_table(spark, sf0001, "telemetry")))
+    assert "partial_max(recorded_at" in plan and "HashAggregate" in plan
+
+
+def test_visit_runs_spread_a_busy_vehicle(spark, sf0001):
+    """Without broadcasts, pings are dealt out anew after they met the vehicle's fences."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(_frames(spark, sf0001)["visit_runs"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(_groupingexpression" in plan

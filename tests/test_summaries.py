@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
+import pytest
 from compare import assert_same_rows
 from pyspark.sql import functions as F
 
@@ -87,3 +89,24 @@ def test_conform_table_fills_later_columns(spark):
                                       "id long, username string, email string, is_active boolean, created_at timestamp")
     row = conform_table(old_users, "users").first()
     assert row.role == "customer" and row.full_name is None and row.last_login is None
+
+
+def test_far_dates_do_not_widen_the_scan():
+    days = [dt.date(1970, 1, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 1), dt.date(9999, 12, 31)]
+    assert summaries._date_ranges(days) == [
+        (days[0], days[0]), (days[2], days[1]), (days[3], days[3])]
+    many = [dt.date(2000, 1, 1) + dt.timedelta(days=2 * i) for i in range(100)]
+    ranges = summaries._date_ranges(many)
+    assert len(ranges) == summaries.SCAN_RANGES and all(any(a <= d <= b for a, b in ranges) for d in many)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_legacy_import(spark, data_root, scale):
+    """The import equals a backfill of its dates over both telemetry tables."""
+    day = "CAST(timezone('UTC', recorded_at) AS DATE)"
+    both = f"""FROM (SELECT * FROM telemetry UNION ALL BY NAME
+        SELECT DISTINCT ON (id) * FROM telemetry_legacy WHERE id NOT IN (SELECT id FROM telemetry))
+        WHERE {day} IN (SELECT {day} FROM telemetry_legacy)"""
+    folder = os.path.join(data_root, scale)
+    sql = reference_sql("summary_backfill").replace("FROM telemetry\n", both + "\n")
+    assert both in sql and assert_same_rows(jobs.legacy_import(spark, folder), folder, sql)
