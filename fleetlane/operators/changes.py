@@ -12,6 +12,7 @@ first failing rule's code as ``reason`` (``invalid``, ``forbidden``,
 that collide on one target or unique value, only the lowest ``change_seq``
 applies and the others get ``conflict``.  Collisions are found with grouped
 minima joined back (map-side combined), never with a window over a hot key.
+In a batch they are found across all entities and actions.
 
 Every operation is a pair of functions: ``validate`` (requests -> requests
 with ``reason`` and the typed values they would write) and ``apply``
@@ -23,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -32,9 +34,10 @@ from pyspark.sql import functions as F
 from fleetlane import schemas
 from fleetlane.functions.dates import date_lit, timestamp_lit
 from fleetlane.functions.scalars import js_number_sql, variant_kind_sql
+from fleetlane.operators.quality import VALID_KINDS
+from fleetlane.sources.tables import work_root
 
 ADMIN = "admin"
-KINDS = ("stop", "start", "end")
 
 # ------------------------------------------------------------- body access
 
@@ -171,12 +174,10 @@ class Params:
 
 @dataclass
 class ChangeResult:
-    """New snapshots by table name, the outcome report, and the persisted rule
-    evaluations they are built from (warm them first to share the work)."""
+    """New snapshots by table name, and the outcome report."""
 
     snapshots: dict[str, DataFrame]
     outcomes: DataFrame
-    evaluations: list[DataFrame]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.outcomes if name == "outcomes" else self.snapshots[name]
@@ -194,6 +195,15 @@ class Operation:
     apply: Callable[[DataFrame, DataFrame, dict[str, DataFrame], Params], DataFrame]
     collide: tuple[str, ...] = ()
     extra_outcome: tuple[str, ...] = field(default_factory=tuple)
+    # Tables whose rows a request relies on staying in use, and the column with the row's id.
+    uses: dict[str, str] = field(default_factory=dict)
+
+    def claims(self) -> list[tuple[str, str, bool]]:
+        """What its requests claim, as :func:`claims_of` takes it: their target
+        row, unique values, and rows they rely on or take out of use."""
+        own = [(f"row of {self.table}" if k == "k_target" else k, k, True) for k in self.collide]
+        ended = [(f"use of {self.table}", "k_target", True)] if self.action in ("deactivate", "delete") else []
+        return own + ended + [(f"use of {table}", column, False) for table, column in self.uses.items()]
 
 
 def requests_for(changes: DataFrame, entity: str, action: str) -> DataFrame:
@@ -202,31 +212,55 @@ def requests_for(changes: DataFrame, entity: str, action: str) -> DataFrame:
     return with_body_fields(reqs, BODY_FIELDS[entity])
 
 
-def _resolve_conflicts(reqs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Among passing requests sharing a non-NULL key value, all but the lowest
-    ``change_seq`` get ``conflict``.  The winners of every key come from the
-    same requests, so the order of the keys makes no difference."""
-    passing = reqs.filter(F.col("reason").isNull())
-    for i, k in enumerate(keys):
-        winners = passing.filter(F.col(k).isNotNull()).groupBy(k).agg(F.min("change_seq").alias(f"_win{i}"))
-        reqs = reqs.join(winners, k, "left")
-    wins = [f"_win{i}" for i in range(len(keys))]
-    lost = F.col("reason").isNull() & any_of([F.col("change_seq") != F.col(w) for w in wins]) if wins else F.lit(False)
-    reqs = reqs.withColumn("reason", F.when(lost, F.lit("conflict")).otherwise(F.col("reason"))).drop(*wins)
-    return reqs.withColumn("status", F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("refused")))
+def claims_of(checked: DataFrame, claims: list[tuple[str, str, bool]]) -> DataFrame:
+    """``change_seq, what, value, alone`` for everything that passing requests claim.
+
+    ``claims`` has, per claim, its name, the column with its value (NULL claims
+    nothing) and whether only one request may have it."""
+    each = [F.struct(F.lit(what).alias("what"), F.col(column).cast("string").alias("value"), F.lit(alone).alias("alone"))
+            for what, column, alone in claims]
+    return checked.filter(F.col("reason").isNull()).select("change_seq", F.inline(F.array(*each))).filter(
+        F.col("value").isNotNull())
+
+
+def losers(claims: DataFrame) -> DataFrame:
+    """``change_seq`` of requests that a lower one beats to a claim.
 
+    A claim to have something alone loses to any lower claim on it, a shared
+    one only to a lower claim to have it alone.  All claims are compared with
+    each other at once, so no order of operations or keys matters."""
+    lowest = claims.groupBy("what", "value").agg(
+        F.min("change_seq").alias("first"), F.min(F.when(F.col("alone"), F.col("change_seq"))).alias("first_alone"))
+    rival = F.when(F.col("alone"), F.col("first")).otherwise(F.col("first_alone"))
+    return claims.join(lowest, ["what", "value"]).filter(rival < F.col("change_seq")).select("change_seq").distinct()
 
-def evaluate(op: Operation, changes: DataFrame, tables: dict[str, DataFrame], p: Params) -> DataFrame:
-    """Requests of ``op`` with ``status`` and ``reason`` decided."""
-    return _resolve_conflicts(op.validate(requests_for(changes, op.entity, op.action), tables, p), op.collide)
 
+def decide(checked: DataFrame, lost: DataFrame | None) -> DataFrame:
+    """Add ``status``; passing requests among ``lost`` are refused as ``conflict``."""
+    if lost is not None:
+        beaten = F.col("reason").isNull() & F.col("_lost")
+        checked = checked.join(lost.withColumn("_lost", F.lit(True)), "change_seq", "left").withColumn(
+            "reason", F.when(beaten, F.lit("conflict")).otherwise(F.col("reason"))).drop("_lost")
+    return checked.withColumn("status", F.when(F.col("reason").isNull(), F.lit("applied")).otherwise(F.lit("refused")))
 
-def evaluate_once(op: Operation, changes: DataFrame, tables: dict[str, DataFrame], p: Params) -> DataFrame:
-    """:func:`evaluate`, persisted so the outcome report and every snapshot
-    built from it share one evaluation of the rules."""
-    from pyspark import StorageLevel
 
-    return evaluate(op, changes, tables, p).persist(StorageLevel.MEMORY_AND_DISK)
+def evaluate(ops: list[Operation], changes: DataFrame, tables: dict[str, DataFrame], p: Params) -> list[DataFrame]:
+    """Requests of each operation with ``status`` and ``reason`` decided;
+    conflicts are settled among all of ``ops``.
+
+    Checked requests are written to the checkpoint folder, several operations
+    at a time.  The outcome report and every snapshot read them from there, so
+    the rules run once and stay out of all later plans."""
+
+    def check(op: Operation) -> DataFrame:
+        return op.validate(requests_for(changes, op.entity, op.action), tables, p).checkpoint()
+
+    work_root(changes.sparkSession)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        checked = list(pool.map(check, ops))
+    claims = [claims_of(reqs, op.claims()) for op, reqs in zip(ops, checked, strict=True) if op.claims()]
+    lost = losers(reduce(DataFrame.unionByName, claims)).checkpoint() if claims else None
+    return [decide(reqs, lost if op.claims() else None) for op, reqs in zip(ops, checked, strict=True)]
 
 
 def outcomes(evaluated: DataFrame, op: Operation) -> DataFrame:
@@ -337,7 +371,7 @@ def _vehicle_values(reqs: DataFrame) -> DataFrame:
 def validate_vehicle_insert(reqs, t, p):
     r = _vehicle_values(reqs)
     r = _exists(r, t["vehicles"].select("plate"), F.col("v_plate"), "plate_taken")
-    return r.withColumn("reason", first_reason([
+    return r.withColumn("k_plate", F.col("v_plate")).withColumn("reason", first_reason([
         ("invalid", absent_null_or_empty("plate") | _bad_year() | (F.col("v_capacity") < 0)),
         ("duplicate", F.col("plate_taken")),
     ]))
@@ -572,7 +606,8 @@ def validate_sensor_patch(reqs, t, p):
         ("invalid", is_null("serial_number") | bad_active | ~any_present(SENSOR_FIELDS)),
     ]))
     return r.withColumn("k_target", F.col("target_id")).withColumn(
-        "k_serial", F.when(present("serial_number"), F.col("v_serial")))
+        "k_serial", F.when(present("serial_number"), F.col("v_serial"))).withColumn(
+        "u_vehicle", F.when(boolean("is_active"), F.col("sen_vehicle_id")))
 
 
 def apply_sensor_patch(snapshot, applied, t, p):
@@ -610,7 +645,7 @@ def _numeric(name: str) -> Column:
 def validate_stop_insert(reqs, t, p):
     r = reqs.withColumn("v_vehicle", whole("vehicle_id"))
     r = _owned(r, t["vehicles"], F.col("v_vehicle"), "owns")
-    bad_kind = present("kind") & ~is_null("kind") & ~F.coalesce(text("kind").isin(*KINDS), F.lit(False))
+    bad_kind = present("kind") & ~is_null("kind") & ~F.coalesce(text("kind").isin(*VALID_KINDS), F.lit(False))
     r = r.withColumn("reason", first_reason([
         ("invalid", falsy("vehicle_id") | falsy("name") | ~present("lat") | ~present("lon") | bad_kind),
         ("forbidden", ~F.col("owns")),
@@ -634,7 +669,7 @@ def apply_stop_insert(snapshot, applied, t, p):
 
 def validate_stop_patch(reqs, t, p):
     r = _vehicle_child_target(reqs, t, "stop_locations", "stp")
-    bad_kind = present("kind") & ~F.coalesce(text("kind").isin(*KINDS), F.lit(False))
+    bad_kind = present("kind") & ~F.coalesce(text("kind").isin(*VALID_KINDS), F.lit(False))
     nulls = any_of([is_null(n) for n in ("name", "lat", "lon", "radius_m", "is_active")])
     bad_coord = (present("lat") & ~_numeric("lat")) | (present("lon") & ~_numeric("lon"))
     bad_radius = present("radius_m") & whole("radius_m").isNull()
@@ -805,7 +840,7 @@ def validate_assignment_insert(reqs, t, p):
         ("blocked", F.col("has_open")),
         ("invalid", given & prefix_date("assigned_date").isNull()),
     ]))
-    return r.withColumn("k_vehicle", F.col("v_vehicle"))
+    return r.withColumn("k_open", F.col("v_vehicle"))
 
 
 def apply_assignment_insert(snapshot, applied, t, p):
@@ -818,7 +853,7 @@ def apply_assignment_insert(snapshot, applied, t, p):
 
 
 def _own_assignment(reqs, t):
-    r = _join_target(reqs, t["vehicle_assignments"], "asg", ["vehicle_id", "assigned_date", "released_date"])
+    r = _join_target(reqs, t["vehicle_assignments"], "asg", ["vehicle_id", "driver_id", "assigned_date", "released_date"])
     r = _owned(r, t["vehicles"], F.col("asg_vehicle_id"), "owns")
     return r.withColumn("mine", F.col("asg_exists") & F.col("owns"))
 
@@ -840,7 +875,7 @@ def validate_assignment_patch(reqs, t, p):
         ("invalid", bad_date | ~any_present(("released_date", "notes"))),
     ]))
     return r.withColumn("k_target", F.col("target_id")).withColumn(
-        "k_reopen", F.when(reopen, F.col("asg_vehicle_id")))
+        "k_open", F.when(reopen, F.col("asg_vehicle_id"))).withColumn("u_driver", F.when(reopen, F.col("asg_driver_id")))
 
 
 def apply_assignment_patch(snapshot, applied, t, p):
@@ -871,7 +906,7 @@ def validate_assignment_delete(reqs, t, p):
 # ------------------------------------------------------------ registry
 
 OPERATIONS: dict[str, Operation] = {op.entity + "." + op.action: op for op in [
-    Operation("vehicles", "insert", "vehicles", validate_vehicle_insert, apply_vehicle_insert, ("v_plate",)),
+    Operation("vehicles", "insert", "vehicles", validate_vehicle_insert, apply_vehicle_insert, ("k_plate",)),
     Operation("vehicles", "patch", "vehicles", validate_vehicle_patch, apply_vehicle_patch, ("k_target", "k_plate")),
     Operation("vehicles", "deactivate", "vehicles", validate_vehicle_deactivate, apply_deactivate, ("k_target",)),
     Operation("drivers", "insert", "drivers", validate_driver_insert, apply_driver_insert, ("k_license",)),
@@ -880,8 +915,10 @@ OPERATIONS: dict[str, Operation] = {op.entity + "." + op.action: op for op in [
     Operation("drivers", "delete", "drivers", validate_driver_delete, apply_delete, ("k_target",)),
     Operation("users", "insert", "users", validate_user_insert, apply_user_insert, ("k_username", "k_email")),
     Operation("users", "patch", "users", validate_user_patch, apply_user_patch, ("k_target", "k_email")),
-    Operation("sensors", "insert", "sensors", validate_sensor_insert, apply_sensor_insert, ("k_serial",)),
-    Operation("sensors", "patch", "sensors", validate_sensor_patch, apply_sensor_patch, ("k_target", "k_serial")),
+    Operation("sensors", "insert", "sensors", validate_sensor_insert, apply_sensor_insert, ("k_serial",),
+              uses={"vehicles": "v_vehicle"}),
+    Operation("sensors", "patch", "sensors", validate_sensor_patch, apply_sensor_patch, ("k_target", "k_serial"),
+              uses={"vehicles": "u_vehicle"}),
     Operation("sensors", "deactivate", "sensors", validate_sensor_deactivate, apply_deactivate, ("k_target",)),
     Operation("sensors", "delete", "sensors", validate_sensor_delete, apply_delete, ("k_target",)),
     Operation("stop_locations", "insert", "stop_locations", validate_stop_insert, apply_stop_insert),
@@ -890,13 +927,15 @@ OPERATIONS: dict[str, Operation] = {op.entity + "." + op.action: op for op in [
               ("k_target",)),
     Operation("stop_locations", "delete", "stop_locations", validate_stop_delete, apply_delete, ("k_target",),
               ("unlinked_waypoints",)),
-    Operation("waypoints", "insert", "waypoints", validate_waypoint_insert, apply_waypoint_insert),
-    Operation("waypoints", "patch", "waypoints", validate_waypoint_patch, apply_waypoint_patch, ("k_target",)),
+    Operation("waypoints", "insert", "waypoints", validate_waypoint_insert, apply_waypoint_insert,
+              uses={"drivers": "v_driver"}),
+    Operation("waypoints", "patch", "waypoints", validate_waypoint_patch, apply_waypoint_patch, ("k_target",),
+              uses={"drivers": "v_driver"}),
     Operation("waypoints", "delete", "waypoints", validate_waypoint_delete, apply_delete, ("k_target",)),
     Operation("vehicle_assignments", "insert", "vehicle_assignments", validate_assignment_insert,
-              apply_assignment_insert, ("k_vehicle",)),
+              apply_assignment_insert, ("k_open",), uses={"vehicles": "v_vehicle", "drivers": "v_driver"}),
     Operation("vehicle_assignments", "patch", "vehicle_assignments", validate_assignment_patch,
-              apply_assignment_patch, ("k_target", "k_reopen")),
+              apply_assignment_patch, ("k_target", "k_open"), uses={"drivers": "u_driver"}),
     Operation("vehicle_assignments", "end", "vehicle_assignments", validate_assignment_end, apply_assignment_end,
               ("k_target",)),
     Operation("vehicle_assignments", "delete", "vehicle_assignments", validate_assignment_delete, apply_delete,
@@ -914,20 +953,23 @@ def run_change(entity: str, action: str, changes: DataFrame, tables: dict[str, D
     Deleting stops also yields the ``waypoints`` snapshot with their links
     cleared."""
     op = OPERATIONS[f"{entity}.{action}"]
-    ev = evaluate_once(op, changes, tables, p)
+    (ev,) = evaluate([op], changes, tables, p)
     if op.entity == "stop_locations" and op.action == "delete":
         ev = stop_delete_outcome(ev)
     applied = ev.filter(F.col("status") == "applied")
     snaps = {op.table: op.apply(tables[op.table], applied, tables, p)}
     if op.entity == "stop_locations" and op.action == "delete":
         snaps["waypoints"] = unlink_waypoints(tables["waypoints"], applied.select("target_id"))
-    return ChangeResult(snaps, outcomes(ev, op), [ev])
+    return ChangeResult(snaps, outcomes(ev, op))
 
 
 def apply_change_batch(changes: DataFrame, tables: dict[str, DataFrame], p: Params) -> ChangeResult:
     """Apply a whole batch of change requests, every entity and action.
 
-    All rules see ``tables`` as before the batch.  Applied changes are laid
+    All rules see ``tables`` as before the batch, and requests of different
+    entities and actions can be in conflict: two that write one row or one
+    unique value, or one that removes a row and one that relies on it.  The
+    lowest ``change_seq`` applies.  Applied changes are laid
     onto each table in the order insert, patch, deactivate, end, delete;
     deleted stops unlink their visits.  Requests naming an unknown entity or
     action are refused as ``unsupported``.  Returns the new snapshots by
@@ -936,26 +978,21 @@ def apply_change_batch(changes: DataFrame, tables: dict[str, DataFrame], p: Para
     """
     snaps = {}
     parts = []
-    evals = []
     deleted_stops = None
-    for action in ACTION_ORDER:
-        for key, op in OPERATIONS.items():
-            if op.action != action:
-                continue
-            ev = evaluate_once(op, changes, tables, p)
-            evals.append(ev)
-            if key == "stop_locations.delete":
-                ev = stop_delete_outcome(ev)
-                deleted_stops = ev.filter(F.col("status") == "applied").select("target_id")
-            else:
-                ev = ev.withColumn("unlinked_waypoints", F.lit(None).cast("long"))
-            applied = ev.filter(F.col("status") == "applied")
-            snaps[op.table] = op.apply(snaps.get(op.table, tables[op.table]), applied, tables, p)
-            parts.append(ev.select("change_seq", "entity", "action", "status", "reason", "unlinked_waypoints"))
+    ops = sorted(OPERATIONS.values(), key=lambda op: ACTION_ORDER.index(op.action))
+    for op, ev in zip(ops, evaluate(ops, changes, tables, p), strict=True):
+        if op.entity == "stop_locations" and op.action == "delete":
+            ev = stop_delete_outcome(ev)
+            deleted_stops = ev.filter(F.col("status") == "applied").select("target_id")
+        else:
+            ev = ev.withColumn("unlinked_waypoints", F.lit(None).cast("long"))
+        applied = ev.filter(F.col("status") == "applied")
+        snaps[op.table] = op.apply(snaps.get(op.table, tables[op.table]), applied, tables, p)
+        parts.append(ev.select("change_seq", "entity", "action", "status", "reason", "unlinked_waypoints"))
     if deleted_stops is not None:
         snaps["waypoints"] = unlink_waypoints(snaps.get("waypoints", tables["waypoints"]), deleted_stops)
     known = F.concat_ws(".", "entity", "action").isin(list(OPERATIONS))
     parts.append(changes.filter(~F.coalesce(known, F.lit(False))).select(
         "change_seq", "entity", "action", F.lit("refused").alias("status"), F.lit("unsupported").alias("reason"),
         F.lit(None).cast("long").alias("unlinked_waypoints")))
-    return ChangeResult(snaps, reduce(DataFrame.unionByName, parts), evals)
+    return ChangeResult(snaps, reduce(DataFrame.unionByName, parts))

@@ -12,6 +12,7 @@ they read.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -309,30 +310,10 @@ def _change_inputs(spark: SparkSession, tables_dir: str):
 
 
 def _write_change_result(spark: SparkSession, result: changes.ChangeResult) -> DataFrame:
-    """Write every new snapshot and the outcome table; return the outcomes.
-
-    The rule evaluations are small persisted tables that every write reads;
-    they are filled first, concurrently, so their many small stages overlap
-    instead of running one after another.  The snapshot writes, also
-    independent, are submitted concurrently as well.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def fill(ev: DataFrame) -> None:
-        ev.write.format("noop").mode("overwrite").save()
-
-    try:
-        with ThreadPoolExecutor(max_workers=8) as pool:
-            for f in [pool.submit(fill, ev) for ev in result.evaluations]:
-                f.result()
-            writes = [pool.submit(materialize, spark, df, name, schemas.TABLES[name])
-                      for name, df in result.snapshots.items()]
-            for f in writes:
-                f.result()
-        return materialize(spark, result.outcomes, "change_outcomes")
-    finally:
-        for ev in result.evaluations:
-            ev.unpersist()
+    """Write every new snapshot, several at a time, and the outcome table; return the outcomes."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda name: materialize(spark, result.snapshots[name], name, schemas.TABLES[name]), result.snapshots))
+    return materialize(spark, result.outcomes, "change_outcomes")
 
 
 def _run_change(spark: SparkSession, tables_dir: str, entity: str, action: str) -> DataFrame:

@@ -201,9 +201,43 @@ def test_bad_values_are_refused(spark, tables):
 
 
 def test_conflicts_do_not_depend_on_the_order_of_keys(spark):
-    from fleetlane.operators.changes import _resolve_conflicts
-
     rows = [(1, "a", 1, None), (2, "a", 2, None), (3, "b", 2, None)]
     df = spark.createDataFrame(rows, "change_seq long, p string, q int, reason string")
     for keys in (("p", "q"), ("q", "p")):
-        assert {r.change_seq for r in _resolve_conflicts(df, keys).where("reason is null").collect()} == {1}
+        lost = changes.losers(changes.claims_of(df, [(k, k, True) for k in keys]))
+        assert {r.change_seq for r in changes.decide(df, lost).where("reason is null").collect()} == {1}
+
+
+def test_conflicts_across_the_operations_of_a_batch(spark, tables):
+    # made-up requests; of each pair, both would pass alone
+    free = tables["drivers"].union(spark.createDataFrame(
+        [(22, 2, "Cem", None, None, None, True, T0), (23, 2, "Deniz", None, None, None, True, T0)], schemas.DRIVERS))
+    vehicles = tables["vehicles"].union(spark.createDataFrame(
+        [(i, 2, f"V {i}", None, None, None, None, None, True, T0) for i in (12, 13, 14)], schemas.VEHICLES))
+    ended = tables["vehicle_assignments"].union(spark.createDataFrame(
+        [(51, 14, 20, dt.date(2026, 2, 1), dt.date(2026, 2, 9), None, T0)], schemas.VEHICLE_ASSIGNMENTS))
+    before = tables | {"drivers": free, "vehicles": vehicles, "vehicle_assignments": ended}
+    me = (2, "customer")
+    reqs = _reqs(spark, [
+        (1, *me, "vehicles", "insert", None, None, '{"plate": "ZZ"}'),
+        (2, *me, "vehicles", "patch", 10, None, '{"plate": "ZZ"}'),
+        (3, *me, "drivers", "delete", 22, None, "{}"),
+        (4, *me, "vehicle_assignments", "insert", None, None, '{"vehicle_id": 12, "driver_id": 22}'),
+        (5, *me, "waypoints", "insert", None, 10,
+         '{"driver_id": 23, "lat": 41, "lon": 29, "arrived_at": "2026-03-20T10:00:00Z"}'),
+        (6, *me, "drivers", "delete", 23, None, "{}"),
+        (7, *me, "vehicles", "deactivate", 13, None, "{}"),
+        (8, *me, "sensors", "insert", None, None, '{"vehicle_id": 13, "serial_number": "SN-B"}'),
+        (9, *me, "vehicle_assignments", "patch", 51, None, '{"released_date": null}'),
+        (10, *me, "vehicle_assignments", "insert", None, None, '{"vehicle_id": 14, "driver_id": 20}'),
+        (11, *me, "waypoints", "patch", 60, 10, '{"driver_id": 20}'),
+        (12, *me, "waypoints", "delete", 60, 10, "{}"),
+    ])
+    out = changes.apply_change_batch(reqs, before, P)
+    got = {r.change_seq: r.reason for r in out["outcomes"].collect()}
+    assert got == {i: None if i % 2 else "conflict" for i in range(1, 13)}
+
+    from fleetlane.operators import quality
+
+    after = {n: out.get(n, before[n]) for n in before}
+    assert set(quality.constraint_audit(after).collect()) <= set(quality.constraint_audit(before).collect())
