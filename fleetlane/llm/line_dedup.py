@@ -1,13 +1,15 @@
 """Removes lines that occur elsewhere in the corpus, exactly or nearly.
 
 Lines are compared in a normal form without case, digits and punctuation.
-Equal ones are merged first; the SimHash fingerprints of the others are joined
-on shared blocks, and candidates are linked if their edit similarity is high
-enough.  Of every group of linked lines, the first occurrence stays.
+Equal ones are merged first.  Edits anywhere in a line leave some runs of
+letters whole, so lines that share a run from a sample of each are compared, and
+linked if their edit similarity is high enough.  Of every group of linked lines,
+the first occurrence stays.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,13 +19,16 @@ from pyspark.sql import functions as F
 
 from fleetlane.llm import words
 from fleetlane.llm.graph import components, stars
-from fleetlane.llm.simhash import block_keys
 from fleetlane.sources.tables import materialize
 
 SIMILARITY = 0.8
-MAX_BITS = 3
-# Fingerprint blocks; any pair within MAX_BITS shares BLOCKS - MAX_BITS of them.
-BLOCKS = 5
+# Runs of letters sampled from a line, and the share of runs that stay whole in the least similar pairs.
+RUNS, WHOLE = 48, 0.044
+# Runs found in this many lines of one document in SAMPLE are common.  A line is
+# looked up by its other runs if it has RARE of them.
+COMMON, SAMPLE, RARE = 4, 4, 16
+# Common runs that are told apart at most, the most frequent ones first.
+MAX_COMMON = 1 << 19
 
 _INSIDE = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 _BREAK = np.arange(256) != 10
@@ -63,53 +68,105 @@ def similar(a: str, b: str, least: float) -> bool:
     return abs(len(a) - len(b)) <= (1 - least) * size and edit_distance(a, b) <= (1 - least) * size
 
 
+def _pieces(text: str) -> int:
+    """The set of a text's six-byte pieces, as bits of an integer."""
+    raw = np.frombuffer(text.encode() + b"  ", np.uint8)
+    if len(raw) < 8:
+        return 0
+    eight = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,))
+    bits = np.zeros(1 << 14, np.uint8)
+    bits[(eight << np.uint64(16)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(50)] = 1
+    return int.from_bytes(np.packbits(bits).tobytes())
+
+
 def _normal(raw: bytes) -> str:
     """A line in normal form: lower-case words, joined by single spaces."""
     data = words.lower_latin(np.frombuffer(raw, np.uint8))
     return " ".join(np.where(_INSIDE[data], data, 32).astype(np.uint8).tobytes().decode("utf-8", "replace").split())
 
 
-def _fingerprints(h: np.ndarray, at: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """SimHash of each line over its words and pairs of words.
+def run_length(similarity: float) -> int:
+    """Bytes of a run, so that edits all over a line leave ``WHOLE`` of its runs as they are."""
+    return min(max(round(math.log(WHOLE) / math.log(similarity)), 8), 16) if similarity < 1 else 16
+
 
-    ``at`` is the line of each word, ``first`` the first word of each line.
-    A 64-bit sum counts several bits at once, in lanes just wide enough for
-    the longest line.
+def sampled_runs(letters: np.ndarray, size: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of about ``RUNS`` runs of each line, and the line of each.
+
+    ``letters`` are the lines' letters without anything between them, ``size``
+    how many each line has.  The smallest hashes are taken, so that similar
+    lines choose the same runs.
     """
-    half = np.diff(first, append=len(h)) - 1  # of n words and n - 1 pairs, rounded down
-    pairs = np.zeros_like(h)
-    pairs[:-1] = np.where(at[1:] == at[:-1], words.mix(h[:-1] * np.uint64(3) + h[1:]), np.uint64(0))
-    width = next(w for w in (8, 16, 32, 64) if 2 * int(half.max()) + 1 < 1 << w)
-    lane, mask = f"u{width // 8}", np.uint64(sum(1 << i for i in range(0, 64, width)))
-    out = np.zeros(len(first), np.uint64)
-    for shift in np.arange(width, dtype=np.uint64):
-        ones = np.add.reduceat((h >> shift & mask) + (pairs >> shift & mask), first)
-        most = ones.view(lane).reshape(len(first), -1) > half.astype(lane)[:, None]
-        out |= most.astype(lane).view(np.uint64)[:, 0] << shift
-    return out
+    if len(letters) < length:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    eight = np.ndarray(len(letters) - 7, "<u8", np.ascontiguousarray(letters), strides=(1,))
+    n = len(letters) - length + 1
+    h = eight[:n] * np.uint64(0x9E3779B97F4A7C15)
+    h ^= h >> np.uint64(32)
+    h += eight[length - 8 :]
+    h *= np.uint64(0xFF51AFD7ED558CCD)
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xC4CEB9FE1A85EC53)
+    runs = np.maximum(size - length + 1, 0)
+    most = (np.minimum(RUNS / np.maximum(runs, 1), 1) * (2**32 - 1)).astype(np.uint32)
+    most = np.repeat(most, size)[:n]
+    at = np.flatnonzero((h >> np.uint64(32)).astype(np.uint32) <= most)
+    first = np.cumsum(size) - size
+    line = np.searchsorted(first + size, at, "right")
+    inside = at - first[line] < runs[line]
+    return words.mix(h[at[inside]]), line[inside]
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number, hash and fingerprint of every line that has a word."""
+    """Number and hash of every line that has a word."""
     for batch in batches:
-        data, offsets = words.text_bytes(batch.column(2))
-        for a, b in words.chunks(offsets):
-            part = words.lower_latin(data[offsets[a] : offsets[b]])
-            off = offsets[a : b + 1] - offsets[a]
-            rows, found = words.split(part, off, _BREAK), words.split(part, off, _INSIDE)
-            if not len(found.start):
-                continue
-            h, at = words.hashes(part, found), np.searchsorted(rows.start, found.start, "right") - 1
-            first = np.flatnonzero(np.diff(at, prepend=-1))
-            place = np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))
-            line = np.add.reduceat(words.mix(h ^ words.mix(place.astype(np.uint64) + np.uint64(1))), first)
-            some = at[first]
-            breaks = np.append(0, np.cumsum(part == 10))
-            doc = pa.array(rows.text[some] + a)
+        for a, doc, number, line, *_ in _lines(batch.column(2)):
+            doc = pa.array(doc + a)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(breaks[rows.start[some]] - breaks[off[rows.text[some]]]),
-                 pa.array(line.view(np.int64)), pa.array(_fingerprints(h, at, first).view(np.int64))],
-                ["doc_id", "copy", "number", "line", "fp"])
+                [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(number), pa.array(line)],
+                ["doc_id", "copy", "number", "line"])
+
+
+def _lines(texts: pa.Array) -> Iterator[tuple]:
+    """Lines that have a word: first text of the chunk, then text, number, hash and size of each, and all their letters."""
+    data, offsets = words.text_bytes(texts)
+    for a, b in words.chunks(offsets):
+        part = words.lower_latin(data[offsets[a] : offsets[b]])
+        off = offsets[a : b + 1] - offsets[a]
+        rows, found = words.split(part, off, _BREAK), words.split(part, off, _INSIDE)
+        if not len(found.start):
+            continue
+        h, at = words.hashes(part, found), np.searchsorted(rows.start, found.start, "right") - 1
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        place = np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))
+        line = np.add.reduceat(words.mix(h ^ words.mix(place.astype(np.uint64) + np.uint64(1))), first)
+        some = at[first]
+        breaks = np.append(0, np.cumsum(part == 10))
+        number = breaks[rows.start[some]] - breaks[off[rows.text[some]]]
+        yield a, rows.text[some], number, line.view(np.int64), np.add.reduceat(found.length, first), part[_INSIDE[part]]
+
+
+def _runs(length: int, common: np.ndarray):
+    """Sampled runs of every line, without the common ones if enough others are left."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.int64)
+        for batch in batches:
+            for *_, line, size, letters in _lines(batch.column(0)):
+                key, at = sampled_runs(letters, size, length)
+                # a line that comes again and again is described once
+                new, first = np.unique(line, return_index=True)
+                fresh = np.zeros(len(line), bool)
+                fresh[first[~np.isin(new, seen)]] = True
+                seen = np.union1d(seen, new)
+                key, at = key[fresh[at]].view(np.int64), at[fresh[at]]
+                if len(common):
+                    rare = common[np.minimum(np.searchsorted(common, key), len(common) - 1)] != key
+                    stays = rare | (np.bincount(at, rare, len(line)) < RARE)[at]
+                    key, at = key[stays], at[stays]
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(line[at])], ["key", "line"])
+
+    return run
 
 
 def _by_key(work):
@@ -131,37 +188,44 @@ def _by_key(work):
     return run
 
 
-def _candidates(max_bits: int):
-    """Fingerprints of a key that several lines have, or that are within ``max_bits`` of another one."""
+def _meetings(key, line) -> pa.RecordBatch:
+    """Lines that share a run with another one, by a hash of all lines that share it.
 
-    def work(key, fp, near) -> pa.RecordBatch:
-        key, fp, near = key.to_numpy(), fp.to_numpy().view(np.uint64), near.to_numpy().copy()
-        at, step = np.arange(len(key)), 0
-        while len(at):
-            step += 1
-            at = at[at + step < len(key)]
-            at = at[key[at] == key[at + step]]
-            close = at[np.bitwise_count(fp[at] ^ fp[at + step]) <= max_bits]
-            near[close] = near[close + step] = True
-        return pa.RecordBatch.from_arrays([pa.array(key[near]), pa.array(fp[near].view(np.int64))], ["key", "fp"])
+    Similar lines share many runs, and most often the same lines do.
+    """
+    pairs = np.unique(np.rec.fromarrays([key.to_numpy(), line.to_numpy()], names="key,line"))
+    key, line = pairs["key"], np.ascontiguousarray(pairs["line"])
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    size = np.diff(first, append=len(key))
+    group = np.repeat(np.add.reduceat(words.mix(line.view(np.uint64)), first), size).view(np.int64)
+    several = np.repeat(size > 1, size)
+    return pa.RecordBatch.from_arrays([pa.array(group[several]), pa.array(line[several])], ["meeting", "line"])
 
-    return _by_key(work)
 
+def _verified(similarity: float):
+    """Links between lines of one meeting whose texts are similar, as many as connect them."""
+
+    def work(key, line, text) -> pa.RecordBatch:
+        key, line, text = key.to_numpy(), line.to_numpy(), text.to_pylist()
+        size = np.array([len(t) for t in text])
+        pieces: dict[int, int] = {}
+        # evenly spread edits leave this share of the pieces whole; half of it is enough for a closer look
+        whole = similarity**6 / 2
 
-def _verified(max_bits: int, similarity: float):
-    """Links between candidates of one key whose texts are similar, as many as connect them."""
+        def alike(i: int, j: int) -> bool:
+            a, b = (pieces[k] if k in pieces else pieces.setdefault(k, _pieces(text[k])) for k in (i, j))
+            return (a & b).bit_count() >= whole * min(a.bit_count(), b.bit_count()) and similar(text[i], text[j], similarity)
 
-    def work(key, fp, line, text) -> pa.RecordBatch:
-        key, fp, line, text = key.to_numpy(), fp.to_numpy().view(np.uint64), line.to_numpy(), text.to_pylist()
         root, at, step = np.arange(len(key)), np.arange(len(key)), 0
         u, v = [], []
         while len(at):
             step += 1
             at = at[at + step < len(key)]
-            at = at[key[at] == key[at + step]]
-            for i in at[np.bitwise_count(fp[at] ^ fp[at + step]) <= max_bits].tolist():
+            # sizes ascend within a key, so lines further on are too long as well
+            at = at[(key[at] == key[at + step]) & (size[at + step] - size[at] <= (1 - similarity) * size[at + step])]
+            for i in at[root[at] != root[at + step]].tolist():
                 # lines that are connected already need no further link
-                if root[i] != root[i + step] and similar(text[i], text[i + step], similarity):
+                if root[i] != root[i + step] and alike(i, i + step):
                     root[root == root[i + step]] = root[i]
                     u.append(line[i])
                     v.append(line[i + step])
@@ -171,29 +235,31 @@ def _verified(max_bits: int, similarity: float):
     return _by_key(work)
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_bits: int = MAX_BITS) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Lines to remove: ``doc_id, copy`` (a hash of the text) and ``numbers`` of its lines, from zero."""
     spark = docs.sparkSession
     keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("copy"), F.col("text").cast("string"))
     lines = materialize(spark, keyed.mapInArrow(
-        _describe, "doc_id long, copy long, number long, line long, fp long"), "lines")
+        _describe, "doc_id long, copy long, number long, line long"), "lines")
     place = F.struct("doc_id", "copy", "number")
-    merged = materialize(spark, lines.groupBy("line").agg(F.min("fp").alias("fp"), F.min(place).alias("first")), "merged_lines")
-
-    # four bytes of a key and the fingerprint are all that has to be dealt out this often
-    short = F.transform(block_keys(F.col("fp"), max_bits, BLOCKS), lambda key: F.shiftright(key, 32).cast("int"))
-    keys = merged.groupBy("fp").count().select(F.explode(short).alias("key"), "fp", (F.col("count") > 1).alias("near"))
-    near = keys.repartition("key").sortWithinPartitions("key").mapInArrow(_candidates(max_bits), "key int, fp long")
-    near = materialize(spark, near.join(merged, "fp").select("key", "fp", "line"), "similar_lines")
+    merged = materialize(spark, lines.groupBy("line").agg(F.min(place).alias("first")), "merged_lines")
+
+    length, bodies = run_length(similarity), keyed.select("text")
+    sample = bodies.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(SAMPLE)) == 0)
+    common = sample.mapInArrow(_runs(length, np.zeros(0, np.int64)), "key long, line long").groupBy("key").agg(
+        F.count("*").alias("n")).where(F.col("n") >= COMMON).orderBy(F.desc("n"), "key").limit(MAX_COMMON).select("key").toArrow()
+    runs = bodies.mapInArrow(_runs(length, np.sort(common.column(0).to_numpy())), "key long, line long")
+    near = materialize(spark, runs.repartition("key").sortWithinPartitions("key").mapInArrow(
+        _by_key(_meetings), "meeting long, line long").distinct(), "similar_lines")
     wanted = merged.join(near.select("line").distinct(), "line").groupBy("first.doc_id", "first.copy").agg(
         F.collect_list(F.struct(F.col("first.number"), "line")).alias("wanted"))
     normal = F.pandas_udf(lambda s: s.map(lambda t: _normal(t.encode())), "string")
     texts = keyed.join(wanted, keyed.doc_id.eqNullSafe(wanted.doc_id) & (keyed.copy == wanted.copy)).select(
         F.explode("wanted").alias("w"), F.split("text", "\n").alias("parts")).select(
         "w.line", F.get("parts", F.col("w.number").cast("int")).alias("text")).dropDuplicates(["line"])
-    links = near.join(texts.select("line", normal("text").alias("text")), "line").select("key", "fp", "line", "text")
-    links = links.repartition("key").sortWithinPartitions("key", "line").mapInArrow(
-        _verified(max_bits, similarity), "a long, b long")
+    links = near.join(texts.select("line", normal("text").alias("text")), "line").select("meeting", "line", "text")
+    links = links.repartition("meeting").sortWithinPartitions("meeting", F.length("text"), "line").mapInArrow(
+        _verified(similarity), "a long, b long")
 
     groups = merged.join(components(links), merged.line == F.col("node"), "left").select(
         "line", F.coalesce("component", "line").alias("component"), "first")
@@ -203,7 +269,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, max_bits: in
         F.collect_set(F.col("number").cast("int")).alias("numbers"))
 
 
-def deduplicate(docs: DataFrame, similarity: float = SIMILARITY, max_bits: int = MAX_BITS) -> DataFrame:
+def deduplicate(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Every row of ``docs``, its ``text`` without the lines that occur before.
 
     "Before" means at a smaller doc_id, or further up in the same text; a null
@@ -211,8 +277,12 @@ def deduplicate(docs: DataFrame, similarity: float = SIMILARITY, max_bits: int =
     left, and a text whose lines all go becomes empty.  Rows equal in
     ``doc_id`` and ``text`` are one document and keep the same lines.  Null
     texts stay null.  Other columns are passed on, whatever they are called.
+
+    Similar lines are missed if no sampled run of letters is the same in both:
+    hardly ever when words differ, more often when single letters do all over a
+    short line.
     """
-    gone = repeated_lines(docs, similarity, max_bits)
+    gone = repeated_lines(docs, similarity)
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
     rows = rows.join(gone, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("copy")), "left")
     kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("numbers", i))

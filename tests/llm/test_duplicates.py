@@ -37,6 +37,30 @@ def test_line_dedup(spark):
         0: texts[0], 1: own[1], 2: own[2] + "\n" + own[3], 3: "", 4: own[4] + "\n--", 5: own[5]}
 
 
+def test_lines_with_edits_anywhere_are_found(spark):
+    rng = random.Random(6)
+
+    def word():
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9)))
+
+    lines, edited = [], []
+    for i in range(300):  # made-up words
+        line = [word() for _ in range(rng.randint(8, 100))]
+        lines.append(" ".join(line))
+        if i % 2:  # one letter
+            at = rng.randrange(len(lines[-1]))
+            edited.append(lines[-1][:at] + "q" + lines[-1][at + 1 :])
+        else:  # a word in eight
+            for k in rng.sample(range(len(line)), len(line) // 8):
+                line[k] = word()
+            edited.append(" ".join(line))
+    pairs = [line_dedup.similar(a, b, 0.8) for a, b in zip(lines, edited, strict=True)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(lines + edited)], "doc_id long, text string")
+    left = {r.doc_id for r in line_dedup.deduplicate(docs).where("text != ''").collect()}
+    assert left >= set(range(300))
+    assert sum(300 + i not in left for i in range(300)) >= 0.98 * sum(pairs) > 250
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(150, 64))
