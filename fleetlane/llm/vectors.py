@@ -21,7 +21,7 @@ from fleetlane.llm.graph import components, stars
 from fleetlane.sources.tables import materialize
 
 COSINE = 0.93
-# Cells: each of BANDS tables cuts DEPTH projections into steps of WIDTH.
+# Cells: each of BANDS tables cuts DEPTH projections into steps, of WIDTH if links need COSINE.
 BANDS, DEPTH, WIDTH = 20, 8, 2.2
 # Sorted projections that count collisions, and the share of close pairs that must pass.
 LINES, RECALL = 32, 0.9995
@@ -61,10 +61,15 @@ def project(unit: np.ndarray) -> np.ndarray:
     return np.round(unit * (1 << 20)) @ _directions(unit.shape[1]) / (1 << 30)
 
 
-def cells(projections: np.ndarray) -> np.ndarray:
-    """The cell of every vector in every band, as a hash."""
+def cells(projections: np.ndarray, cosine: float = COSINE) -> np.ndarray:
+    """The cell of every vector in every band, as a hash.
+
+    Steps are in proportion to the distance of a pair at ``cosine``, so it
+    shares a cell with the same probability whatever the cosine is.
+    """
+    width = WIDTH * math.sqrt((1 - min(cosine, 1 - 1e-6)) / (1 - COSINE))
     shift = np.random.default_rng(SEED + 1).random(BANDS * DEPTH)
-    step = np.floor(projections[:, : BANDS * DEPTH] / WIDTH + shift).astype(np.int64).view(np.uint64)
+    step = np.floor(projections[:, : BANDS * DEPTH] / width + shift).astype(np.int64).view(np.uint64)
     out = np.repeat(np.arange(1, BANDS + 1, dtype=np.uint64)[None], len(step), axis=0)
     for k in range(DEPTH):
         out = (out ^ step[:, k::DEPTH]) * np.uint64(0x9E3779B97F4A7C15)
@@ -77,14 +82,19 @@ def _unit(vectors: pa.Array, width: int) -> np.ndarray:
     return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
 
 
-def _with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        size = np.diff(batch.column(2).offsets.to_numpy())
-        for width in np.unique(size):
-            at = pa.array(np.flatnonzero(size == width))
-            label, h, vectors = (c.take(at) for c in batch.columns)
-            found = cells(project(_unit(vectors, int(width))))
-            yield pa.RecordBatch.from_arrays([label, h, pa.array(list(found), pa.list_(pa.int64()))], ["label", "h", "cells"])
+def _with_cells(cosine: float):
+    """The cells of every vector."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = np.diff(batch.column(2).offsets.to_numpy())
+            for width in np.unique(size):
+                at = pa.array(np.flatnonzero(size == width))
+                label, h, vectors = (c.take(at) for c in batch.columns)
+                found = cells(project(_unit(vectors, int(width))), cosine)
+                yield pa.RecordBatch.from_arrays([label, h, pa.array(list(found), pa.list_(pa.int64()))], ["label", "h", "cells"])
+
+    return run
 
 
 def _compare(cosine: float):
@@ -94,7 +104,7 @@ def _compare(cosine: float):
 
     def compare(tile, label, band, crossed, side, h, node, copies, x: np.ndarray) -> pa.RecordBatch:
         lines = project(x)
-        cell, lines = cells(lines), lines[:, BANDS * DEPTH :]
+        cell, lines = cells(lines, cosine), lines[:, BANDS * DEPTH :]
         # sorted lines: the ranks from lo to hi are those within the window around a vector
         rank, lo, hi = (np.empty(lines.shape, np.int32) for _ in range(3))
         for k in range(LINES):
@@ -179,7 +189,7 @@ def near_duplicates(rows: DataFrame, cosine: float = COSINE) -> DataFrame:
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("vector").alias("vector")), "distinct_vectors")
     label = distinct.schema["label"].dataType.simpleString()
     places = materialize(spark, distinct.select("label", "h", "vector").mapInArrow(
-        _with_cells, f"label {label}, h long, cells array<long>").select(
+        _with_cells(cosine), f"label {label}, h long, cells array<long>").select(
         "label", "h", F.posexplode("cells").alias("band", "cell")), "vector_cells")
 
     # a cell that holds more than one tile is split into blocks, which meet in pairs

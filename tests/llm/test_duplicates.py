@@ -87,6 +87,16 @@ def test_vectors_match_all_pairs(spark):
     assert vectors.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_close_vectors_share_a_cell_at_any_cosine():
+    rng = np.random.default_rng(8)
+    for cosine in (0.7, 0.8, 0.93, 0.99):
+        a, b = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(2, 3000, 64)))
+        b -= (a * b).sum(axis=1, keepdims=True) * a
+        b = cosine * a + np.sqrt(1 - cosine**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+        met = vectors.cells(vectors.project(a), cosine) == vectors.cells(vectors.project(b), cosine)
+        assert met.any(axis=1).mean() > 0.99
+
+
 def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE", 16)
     rng = np.random.default_rng(5)
