@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlane.llm import (
+    fill_in_middle,
     language,
     lexicon,
     line_dedup,
     line_quality,
     mixing,
+    neighbours,
     rules,
     simhash,
     token_files,
@@ -91,3 +93,17 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lexicon.decode(lexicon.encode(_read(spark, tables_dir, "documents"), path), path).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, to see what the corpus holds around it."""
+    rows = _read(spark, tables_dir, "embeddings")
+    return neighbours.nearest(rows, rows.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange every document to fill in its middle, restore it, and sum up both texts."""
+    moved = fill_in_middle.rearrange(_read(spark, tables_dir, "documents"))
+    digest = [F.sha2(t.cast("binary"), 256) for t in (F.col("text"), fill_in_middle.restore(F.col("text"), F.col("form")))]
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest[0].alias("output_sha256"),
+                        digest[1].alias("restored_sha256"))
