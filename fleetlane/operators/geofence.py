@@ -36,6 +36,8 @@ from fleetlane.functions.scalars import haversine_m
 # sends a large share of all pings; the stitching table has at most one row
 # per vehicle and hour.
 BUCKET_MICROS = 3_600_000_000
+# The same for pings in order of arrival, whose ids grow: the ids of a bucket.
+BUCKET_IDS = 1 << 16
 
 # Degrees of latitude per metre on the sphere of radius 6,371 km, with a
 # margin; used only to skip the trigonometry for pings far from a fence.
@@ -62,20 +64,22 @@ def geofence_match(telemetry: DataFrame, stops: DataFrame) -> DataFrame:
         .select("telemetry_id", "vehicle_id", "stop_location_id", "recorded_at", "distance_m", "inside")
 
 
-def sequence_pings(pings: DataFrame) -> DataFrame:
-    """Number each vehicle's pings in ``(recorded_at, id)`` order.
+def sequence_pings(pings: DataFrame, by_arrival: bool = False) -> DataFrame:
+    """Number each vehicle's pings in ``(recorded_at, id)`` order, or in order of arrival, that is of ``id``.
 
     Input needs ``vehicle_id, id, recorded_at`` (other columns are kept).
     Adds ``seq`` (from 1) and ``next_ts`` (time of the vehicle's next ping,
     NULL for its last).
     """
-    b = F.floor(F.unix_micros(F.col("recorded_at")) / F.lit(BUCKET_MICROS))
+    order = ["id"] if by_arrival else ["recorded_at", "id"]
+    b = F.floor(F.col("id") / F.lit(BUCKET_IDS)) if by_arrival else F.floor(
+        F.unix_micros(F.col("recorded_at")) / F.lit(BUCKET_MICROS))
     p = pings.withColumn("_b", b)
-    within = Window.partitionBy("vehicle_id", "_b").orderBy("recorded_at", "id")
+    within = Window.partitionBy("vehicle_id", "_b").orderBy(*order)
     p = p.withColumn("_rn", F.row_number().over(within)) \
         .withColumn("_next_in", F.lead("recorded_at").over(within))
     buckets = p.groupBy("vehicle_id", "_b").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("recorded_at").alias("_first_ts"))
+        F.count(F.lit(1)).alias("_n"), F.min_by("recorded_at", F.struct(*order)).alias("_first_ts"))
     across = Window.partitionBy("vehicle_id").orderBy("_b")
     buckets = buckets.select(
         "vehicle_id", "_b",
@@ -106,9 +110,9 @@ def inside_pairs(seq_pings: DataFrame, stops: DataFrame) -> DataFrame:
 def visit_runs(inside: DataFrame) -> DataFrame:
     """Maximal runs of consecutive ``seq`` per ``(vehicle_id, stop_location_id)``.
 
-    Returns ``vehicle_id, stop_location_id, start_seq, arrived_at, departed_at,
-    carried`` where ``carried`` tells that the run starts with a carried-over
-    open visit.
+    Returns ``vehicle_id, stop_location_id, start_seq, end_seq, arrived_at,
+    departed_at, carried`` where ``carried`` tells that the run starts with a
+    carried-over open visit.
 
     One grouped pass finds the run boundaries: every inside row also emits a
     marker at ``seq + 1`` (its successor has a predecessor) and ``seq - 1``
@@ -135,10 +139,12 @@ def visit_runs(inside: DataFrame) -> DataFrame:
         F.max(F.when(me, F.col("carried"))).alias("carried"),
     ).filter(F.col("inside") & ~(F.col("has_prev") & F.col("has_next"))).select("at.*", "*")
     # after a run's first row comes its last one, unless they are the same
-    following = F.lead("next_ts").over(Window.partitionBy(*key).orderBy("seq"))
-    return flags.withColumn("departed_at", F.when(F.col("has_next"), following).otherwise(F.col("next_ts"))) \
+    last = F.struct(F.col("seq").alias("end_seq"), F.col("next_ts").alias("departed_at"))
+    following = F.lead(last).over(Window.partitionBy(*key).orderBy("seq"))
+    return flags.withColumn("end", F.when(F.col("has_next"), following).otherwise(last)) \
         .filter(~F.col("has_prev")).select(
-            *key, F.col("seq").alias("start_seq"), F.col("recorded_at").alias("arrived_at"), "departed_at", "carried")
+            *key, F.col("seq").alias("start_seq"), "end.end_seq", F.col("recorded_at").alias("arrived_at"),
+            "end.departed_at", "carried")
 
 
 def _visit_rows(runs: DataFrame, stops: DataFrame) -> DataFrame:
@@ -237,6 +243,61 @@ def geofence_visits_incremental(waypoints: DataFrame, telemetry: DataFrame, stop
     return stored.unionByName(_with_new_ids(fresh, floor + 1))
 
 
+def visits_by_arrival(open_visits: DataFrame, pings: DataFrame, stops: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Take pings one by one as they arrived, late ones included.
+
+    In order of ``id``, each valid-fix ping meets every active stop of its
+    vehicle.  Inside, it opens a visit unless one is open.  Outside, it closes
+    all open visits there, unless it was recorded before the latest of their
+    arrivals; then they stay open.
+
+    Returns ``closed`` (``vehicle_id, stop_location_id, departed_at`` of open
+    visits that end) and ``new`` visits in the waypoints layout without id.
+
+    What a ping does depends on all earlier ones, but only through the arrival
+    time of the open visit.  So each run of pings inside a fence is taken as a
+    visit that might begin with it, and its end is looked up: nearly always
+    the next ping, else the first later one outside that wasn't recorded too
+    early.  Runs that begin before the end of an earlier visit belong to it.
+    Only groups of such runs are walked through in order.
+    """
+    key = ["vehicle_id", "stop_location_id"]
+    stops = stops.dropDuplicates(["id"])
+    seq = sequence_pings(pings.filter(F.col("fix_valid")).select("vehicle_id", "id", "recorded_at", "lat", "lon"), by_arrival=True)
+    carried = open_visits.filter(F.col("departed_at").isNull()).join(active_stops(stops).select(*key), key).groupBy(*key).agg(
+        F.max("arrived_at").alias("recorded_at")).join(
+        seq.filter("seq = 1").select("vehicle_id", F.col("recorded_at").alias("next_ts")), "vehicle_id").select(
+        *key, F.lit(0).cast("long").alias("seq"), F.lit(None).cast("long").alias("ping_id"), "recorded_at", "next_ts",
+        F.lit(True).alias("carried"))
+    runs = visit_runs(inside_pairs(seq, stops).unionByName(carried))
+
+    early = F.col("departed_at") < F.col("arrived_at")
+    fences = active_stops(stops).drop("stop_name")
+    outside = haversine_m(F.col("lat"), F.col("lon"), F.col("stop_lat"), F.col("stop_lon")) > F.col("radius_m")
+    later = runs.filter(early).select(*key, "start_seq", "end_seq", "arrived_at").join(fences, key).join(
+        seq.select("vehicle_id", "seq", "recorded_at", "lat", "lon"), "vehicle_id").filter(
+        (F.col("seq") > F.col("end_seq") + 1) & (F.col("recorded_at") >= F.col("arrived_at")) & outside).groupBy(
+        *key, "start_seq").agg(F.min(F.struct("seq", "recorded_at")).alias("later"))
+    never = F.lit((1 << 63) - 1)
+    visits = runs.join(later, [*key, "start_seq"], "left").select(
+        *key, "start_seq", "arrived_at", "carried",
+        F.coalesce(F.when(early, F.col("later.seq")).when(F.col("departed_at").isNotNull(), F.col("end_seq") + 1), never).alias("until"),
+        F.when(early, F.col("later.recorded_at")).otherwise(F.col("departed_at")).alias("departed_at"))
+
+    before = Window.partitionBy(*key).orderBy("start_seq")
+    apart = F.coalesce(F.max("until").over(before.rowsBetween(Window.unboundedPreceding, -1)) < F.col("start_seq"), F.lit(True))
+    grouped = visits.withColumn("apart", apart).withColumn("group", F.count_if("apart").over(before)).groupBy(*key, "group").agg(
+        F.array_sort(F.collect_list(F.struct("start_seq", "until", "arrived_at", "departed_at", "carried"))).alias("runs"))
+    begun = F.aggregate(
+        "runs", F.struct(F.slice("runs", 1, 0).alias("kept"), F.lit(-1).cast("long").alias("until")),
+        lambda done, run: F.when(run["start_seq"] > done["until"], F.struct(
+            F.concat(done["kept"], F.array(run)).alias("kept"), run["until"].alias("until"))).otherwise(done),
+        lambda done: done["kept"])
+    real = grouped.select(*key, F.inline(begun))
+    closed = real.filter(F.col("carried") & F.col("departed_at").isNotNull()).select(*key, "departed_at")
+    return closed, _visit_rows(real.filter(~F.col("carried")), stops)
+
+
 def _max_id(waypoints: DataFrame) -> Column:
     """Largest stored waypoint id (0 when empty), as a scalar subquery."""
     return waypoints.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
