@@ -31,6 +31,8 @@ KEY = ["vehicle_id", "summary_date"]
 
 # Time ranges that a list of dates becomes in a scan's filter, at most.
 SCAN_RANGES = 16
+# Dates that a job lists, at most.
+LISTED_DATES = 1000
 
 # Measures a fresh summary overwrites on a stored key; the stored driver_id,
 # total_distance_km, avg_load_kg and created_at are kept.
@@ -41,7 +43,7 @@ REFRESHED_MEASURES = (
 )
 
 
-def _restrict_dates(df: DataFrame, date_col: Column, dates: Iterable | DataFrame | None,
+def on_dates(df: DataFrame, date_col: Column, dates: Iterable | DataFrame | None,
                     ts_col: str | None = None) -> DataFrame:
     """Keep rows whose date is in ``dates`` (a list, or a one-column DataFrame).
 
@@ -82,20 +84,18 @@ def _hundredths(c: str) -> Column:
     return (F.col(c) * 100).cast("long")
 
 
-def daily_telemetry_stats(telemetry: DataFrame, dates=None) -> DataFrame:
-    """Per vehicle and UTC day: ping count, speed, readings and motion.
+def daily_totals(telemetry: DataFrame, dates=None) -> DataFrame:
+    """Per vehicle and UTC day: counts, whole-number sums and extremes of its pings.
 
-    Speeds cover non-NULL values and are 0 when there are none; reading
-    averages, minima and maxima are NULL when there are none.  Every row
-    counts, repeated and invalid-fix pings included.  Means are exact and
-    rounded once, half away from zero, to the column's scale.
+    Totals of different pings can be merged with :func:`merge_totals`, so a
+    day's statistics never need its earlier pings again.
     """
-    t = _restrict_dates(telemetry, utc_date(F.col("recorded_at")), dates, "recorded_at")
+    t = on_dates(telemetry, utc_date(F.col("recorded_at")), dates, "recorded_at")
     t = t.select(
         "vehicle_id", utc_date(F.col("recorded_at")).alias("summary_date"),
         "speed_kmh", "temperature_c", "humidity_pct", "pressure_hpa", "battery_mv", "motion",
     )
-    agg = t.groupBy(*KEY).agg(
+    return t.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("telemetry_count"),
         F.sum(_hundredths("speed_kmh")).alias("s_speed"), F.count("speed_kmh").alias("n_speed"),
         F.max("speed_kmh").alias("max_speed_kmh"),
@@ -107,7 +107,28 @@ def daily_telemetry_stats(telemetry: DataFrame, dates=None) -> DataFrame:
         F.sum(F.col("battery_mv").cast("long")).alias("s_batt"), F.count("battery_mv").alias("n_batt"),
         F.count_if(F.col("motion")).alias("motion_count"),
     )
-    return agg.select(
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """One row per vehicle and day from any number of :func:`daily_totals` rows."""
+    ways = {"max": F.max, "min": F.min}
+    return totals.groupBy(*KEY).agg(*[ways.get(c[:3], F.sum)(c).alias(c) for c in totals.columns if c not in KEY])
+
+
+def daily_telemetry_stats(telemetry: DataFrame, dates=None) -> DataFrame:
+    """Per vehicle and UTC day: ping count, speed, readings and motion.
+
+    Speeds cover non-NULL values and are 0 when there are none; reading
+    averages, minima and maxima are NULL when there are none.  Every row
+    counts, repeated and invalid-fix pings included.  Means are exact and
+    rounded once, half away from zero, to the column's scale.
+    """
+    return stats_of_totals(daily_totals(telemetry, dates))
+
+
+def stats_of_totals(totals: DataFrame) -> DataFrame:
+    """The statistics of :func:`daily_telemetry_stats`, from totals."""
+    return totals.select(
         *KEY,
         F.coalesce((exact_mean(F.col("s_speed"), F.col("n_speed")) / 100).cast("decimal(7,2)"),
                    F.lit(0).cast("decimal(7,2)")).alias("avg_speed_kmh"),
@@ -127,7 +148,7 @@ def daily_waypoint_stats(waypoints: DataFrame, dates=None) -> DataFrame:
 
     Open and hand-entered visits count; delivered load does not.
     """
-    w = _restrict_dates(waypoints, utc_date(F.col("arrived_at")), dates, "arrived_at")
+    w = on_dates(waypoints, utc_date(F.col("arrived_at")), dates, "arrived_at")
     w = w.select("vehicle_id", utc_date(F.col("arrived_at")).alias("summary_date"), "load_received_kg")
     return w.groupBy(*KEY).agg(
         F.count(F.lit(1)).cast("int").alias("waypoint_count"),
@@ -168,7 +189,13 @@ def daily_summary(telemetry: DataFrame, waypoints: DataFrame, assignments: DataF
     (a list of dates or a one-column DataFrame of dates), which is how
     backfills and refreshes recompute only what they need.
     """
-    stats = daily_telemetry_stats(telemetry, dates)
+    return summaries_of_totals(daily_totals(telemetry, dates), waypoints, assignments, as_of, now, dates)
+
+
+def summaries_of_totals(totals: DataFrame, waypoints: DataFrame, assignments: DataFrame,
+                        as_of, now, dates=None) -> DataFrame:
+    """:func:`daily_summary` of the days whose pings add up to ``totals``."""
+    stats = stats_of_totals(totals)
     visits = daily_waypoint_stats(waypoints, dates)
     drivers = active_driver(assignments, as_of).select("vehicle_id", "driver_id")
     joined = stats.join(visits, KEY, "left").join(drivers, "vehicle_id", "left")
@@ -227,11 +254,15 @@ def touched_dates(pings: DataFrame) -> DataFrame:
     return pings.select(utc_date(F.col("recorded_at")).alias("summary_date")).distinct()
 
 
-def touched_date_list(pings: DataFrame) -> list[dt.date]:
-    """The touched dates as a list.  Their number is bounded by the calendar
-    (a few hundred a year at most), so bringing them to the driver is safe,
-    and a list lets the recomputation push a time range into the scans."""
-    return sorted(r[0] for r in touched_dates(pings).collect())
+def touched_date_list(pings: DataFrame) -> list[dt.date] | DataFrame:
+    """The touched dates, as a list if there are at most ``LISTED_DATES``.
+
+    A list lets a recomputation push time ranges into its scans.  Devices can
+    claim any date, though, so more dates stay a table, which is joined.
+    """
+    dates = touched_dates(pings)
+    some = dates.limit(LISTED_DATES + 1).collect()
+    return sorted(r[0] for r in some) if len(some) <= LISTED_DATES else dates
 
 
 def summary_refresh(existing: DataFrame, new_pings: DataFrame, telemetry: DataFrame,

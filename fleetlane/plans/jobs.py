@@ -491,6 +491,20 @@ def geofence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out if out is not None else _t(spark, tables_dir, "waypoints")
 
 
+def live_fleet_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw messages through ingest, visits and summaries; returns
+    the waypoints afterwards."""
+    store, checkpoint = _stream_paths(spark, "live_fleet")
+
+    def tables():
+        return {n: _t(spark, tables_dir, n) for n in
+                ("telemetry", "waypoints", "vehicle_assignments", "sensors", "stop_locations", "daily_summaries")}
+
+    stream_jobs.stream_live_fleet(spark, stream_path(tables_dir, "raw_pings"), tables, store, checkpoint, AS_OF, NOW)
+    out = stream_jobs.latest_waypoints(spark, store)
+    return out if out is not None else _t(spark, tables_dir, "waypoints")
+
+
 def late_ping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid-fix pings that arrived after a later-recorded ping of their vehicle."""
     return geofence.late_pings(_t(spark, tables_dir, "telemetry"))
