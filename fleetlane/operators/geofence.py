@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from fleetlane import schemas
 from fleetlane.functions.dates import timestamp_lit
 from fleetlane.functions.scalars import haversine_m
+from fleetlane.sources.tables import work_root
 
 # Width of the time buckets used to sequence pings: one hour.  A bucket is
 # the largest unit one task sorts, so it bounds the cost of a vehicle that
@@ -293,7 +294,8 @@ def visits_by_arrival(open_visits: DataFrame, pings: DataFrame, stops: DataFrame
         lambda done, run: F.when(run["start_seq"] > done["until"], F.struct(
             F.concat(done["kept"], F.array(run)).alias("kept"), run["until"].alias("until"))).otherwise(done),
         lambda done: done["kept"])
-    real = grouped.select(*key, F.inline(begun))
+    work_root(pings.sparkSession)
+    real = grouped.select(*key, F.inline(begun)).checkpoint()  # both results come from it
     closed = real.filter(F.col("carried") & F.col("departed_at").isNotNull()).select(*key, "departed_at")
     return closed, _visit_rows(real.filter(~F.col("carried")), stops)
 
