@@ -7,7 +7,7 @@ whole-stage code generation; none is a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Mean Earth radius in metres used for all geofence distances.
@@ -58,6 +58,11 @@ def exact_mean(sum_units: Column, n: Column) -> Column:
 
 # ---------------------------------------------------------------- JSON values
 
+def last_key_counts(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key; the last value counts, as it does for the devices and applications that write them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def variant_kind_sql(v: str) -> str:
     """SQL text of :func:`variant_kind` for the VARIANT column named ``v``.
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from fleetlane import schemas
 from fleetlane.functions.dates import date_lit, timestamp_lit
-from fleetlane.functions.scalars import js_number_sql, variant_kind_sql
+from fleetlane.functions.scalars import js_number_sql, last_key_counts, variant_kind_sql
 from fleetlane.operators.quality import VALID_KINDS
 from fleetlane.sources.tables import work_root
 
@@ -63,6 +63,7 @@ def with_body_fields(reqs: DataFrame, names: tuple[str, ...]) -> DataFrame:
     keeps rule expressions small and the evaluated requests cacheable.  The
     typing expressions are written as SQL text, one projection each.
     """
+    last_key_counts(reqs.sparkSession)
     keep = [f"`{c}`" for c in reqs.columns]
     vs = reqs.selectExpr(*keep, *[
         f"variant_get(try_parse_json(body), '$[\"{n}\"]', 'variant') AS _v_{n}" for n in names])
@@ -963,6 +964,45 @@ def run_change(entity: str, action: str, changes: DataFrame, tables: dict[str, D
     return ChangeResult(snaps, outcomes(ev, op))
 
 
+# Order in which the tables of a batch change when each change sees the ones before it.
+ENTITY_ORDER = ("sensors", "stop_locations", "vehicle_assignments", "waypoints", "vehicles", "drivers", "users")
+
+
+def apply_in_turn(changes: DataFrame, tables: dict[str, DataFrame], p: Params, write: Callable[[str, DataFrame], DataFrame],
+                  entities: tuple[str, ...] = ENTITY_ORDER) -> ChangeResult:
+    """Let the requests of each entity and action take effect before the next ones are checked.
+
+    Entities go in the order given and their actions in ``ACTION_ORDER``.
+    ``write`` stores a new snapshot of a table and returns it read back, which
+    is what the next step sees; steps without requests are skipped.  Returns
+    the last snapshot of every table that changed, and ``outcomes`` as
+    :func:`apply_change_batch` has them.
+    """
+    kinds = F.concat_ws(".", "entity", "action")
+    wanted = {r[0] for r in changes.select(kinds).where(kinds.isin(list(OPERATIONS))).distinct().collect()}
+    now, changed, parts = dict(tables), {}, [unsupported(changes)]
+    for key in (f"{entity}.{action}" for entity in entities for action in ACTION_ORDER):
+        if key not in wanted:
+            continue
+        entity, action = key.split(".")
+        result = run_change(entity, action, changes, now, p)
+        for name, snapshot in result.snapshots.items():
+            changed[name] = now[name] = write(name, snapshot)
+        done = result.outcomes
+        unlinked = F.col("unlinked_waypoints") if "unlinked_waypoints" in done.columns else F.lit(None).cast("long")
+        parts.append(done.select("change_seq", F.lit(entity).alias("entity"), F.lit(action).alias("action"), "status",
+                                 "reason", unlinked.alias("unlinked_waypoints")))
+    return ChangeResult(changed, reduce(DataFrame.unionByName, parts))
+
+
+def unsupported(changes: DataFrame) -> DataFrame:
+    """Outcomes of requests that name an unknown entity or action."""
+    known = F.concat_ws(".", "entity", "action").isin(list(OPERATIONS))
+    return changes.filter(~F.coalesce(known, F.lit(False))).select(
+        "change_seq", "entity", "action", F.lit("refused").alias("status"), F.lit("unsupported").alias("reason"),
+        F.lit(None).cast("long").alias("unlinked_waypoints"))
+
+
 def apply_change_batch(changes: DataFrame, tables: dict[str, DataFrame], p: Params) -> ChangeResult:
     """Apply a whole batch of change requests, every entity and action.
 
@@ -991,8 +1031,5 @@ def apply_change_batch(changes: DataFrame, tables: dict[str, DataFrame], p: Para
         parts.append(ev.select("change_seq", "entity", "action", "status", "reason", "unlinked_waypoints"))
     if deleted_stops is not None:
         snaps["waypoints"] = unlink_waypoints(snaps.get("waypoints", tables["waypoints"]), deleted_stops)
-    known = F.concat_ws(".", "entity", "action").isin(list(OPERATIONS))
-    parts.append(changes.filter(~F.coalesce(known, F.lit(False))).select(
-        "change_seq", "entity", "action", F.lit("refused").alias("status"), F.lit("unsupported").alias("reason"),
-        F.lit(None).cast("long").alias("unlinked_waypoints")))
+    parts.append(unsupported(changes))
     return ChangeResult(snaps, reduce(DataFrame.unionByName, parts))

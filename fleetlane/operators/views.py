@@ -259,3 +259,32 @@ def entity_lookup_by_actor(rows: DataFrame, table: str, requests: DataFrame, veh
         else:
             raise ValueError(f"no tenancy rule for table {table!r}")
     return visible.select("change_seq", F.lit(table).alias("entity"), "id", F.to_json("r").alias("row"))
+
+
+def fleet_state(t: dict[str, DataFrame], as_of) -> DataFrame:
+    """What is on record for every vehicle, active or not.
+
+    One row per vehicle: ``plate, user_id, is_active, capacity_kg``, the
+    owner's email, its active sensors and active stops, its stops of kind
+    ``start`` (active or not), its driver as of a date, and the number and
+    loads of its visits.
+    """
+    key = "vehicle_id"
+    sensors = t["sensors"].groupBy(key).agg(F.count_if("is_active").alias("sensor_count"))
+    stops = t["stop_locations"].groupBy(key).agg(
+        F.count_if("is_active").alias("stop_count"), F.count_if(F.col("kind") == "start").alias("start_count"))
+    loads = ("load_received_kg", "load_delivered_kg")
+    visits = t["waypoints"].groupBy(key).agg(
+        F.count("*").alias("visit_count"), *[F.sum(c).cast("decimal(14,2)").alias(c) for c in loads])
+    drivers = active_driver(t["vehicle_assignments"], as_of).join(
+        t["drivers"].select(F.col("id").alias("driver_id"), F.col("full_name").alias("driver_name")), "driver_id")
+    owners = t["users"].select(F.col("id").alias("user_id"), F.col("email").alias("owner_email"))
+    out = t["vehicles"].withColumnRenamed("id", key).join(owners, "user_id", "left")
+    for part in (sensors, stops, drivers.select(key, "driver_name"), visits):
+        out = out.join(part, key, "left")
+
+    def known(*columns: str) -> list[Column]:
+        return [F.coalesce(F.col(c), F.lit(0).cast(out.schema[c].dataType)).alias(c) for c in columns]
+
+    return out.select("plate", "user_id", "is_active", "capacity_kg", "owner_email",
+                      *known("sensor_count", "stop_count", "start_count"), "driver_name", *known("visit_count", *loads))

@@ -21,12 +21,16 @@ from fleetlane import schemas
 from fleetlane.operators import changes, geofence, ingest, quality, routes, summaries, views
 from fleetlane.sources import store as fleet_store
 from fleetlane.sources.raw import telemetry_parse as parse_raw
+from fleetlane.sources.published import current, publish
 from fleetlane.sources.tables import (
+    conform,
     conform_legacy_telemetry as conform_legacy,
     materialize,
     new_snapshot_path,
     read_table,
     stream_path,
+    table_path,
+    write_snapshot,
 )
 from fleetlane.streaming import jobs as stream_jobs
 
@@ -448,6 +452,101 @@ def change_requests_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_change_result(spark, changes.apply_change_batch(reqs, tables, params))
 
 
+# --------------------------------------------------- tables changing together
+
+def open_fleet(spark: SparkSession, tables_dir: str, folder: str) -> int:
+    """Make ``folder`` a fleet folder that starts with the tables of ``tables_dir``; return its version."""
+    version, tables = current(spark, folder)
+    if version:
+        return version
+    names = [n for n in schemas.TABLES if n != "quarantine"]
+    return publish(spark, folder, {n: current(spark, tables_dir)[1].get(n) or [table_path(tables_dir, n)] for n in names}, 0)
+
+
+class _Snapshots:
+    """New snapshots of some tables, to be published together."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        path = new_snapshot_path(self.spark, name)
+        write_snapshot(conform(df, schemas.TABLES[name]), path)
+        self.paths[name] = [path]
+        return self.spark.read.schema(schemas.TABLES[name]).parquet(path)
+
+
+def publish_changes(spark: SparkSession, folder: str, entities: tuple[str, ...] = changes.ENTITY_ORDER) -> DataFrame:
+    """Let the change requests of a fleet folder take effect together.
+
+    Each step checks its requests against the tables that the step before left
+    (see :func:`fleetlane.operators.changes.apply_in_turn`), but readers of the
+    folder see none of it until all changed tables are published at once.  If
+    the job stops before that, the old tables stay in force.  Returns one
+    outcome per request.
+    """
+    version, _ = current(spark, folder)
+    reqs, tables, params = _change_inputs(spark, folder)
+    new = _Snapshots(spark)
+    result = changes.apply_in_turn(reqs.filter(F.col("entity").isin(*entities)) if entities != changes.ENTITY_ORDER else reqs,
+                                   tables, params, new.write, entities)
+    outcomes = materialize(spark, result.outcomes, "change_outcomes")
+    publish(spark, folder, new.paths, version)
+    return outcomes
+
+
+def master_data_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the changes of a batch to all entities; returns every vehicle as
+    the next reader of the fleet folder sees it."""
+    folder = new_snapshot_path(spark, "fleet")
+    open_fleet(spark, tables_dir, folder)
+    publish_changes(spark, folder)
+    return views.fleet_state({n: _t(spark, folder, n) for n in CHANGE_TABLES}, AS_OF)
+
+
+def ingest_and_publish(spark: SparkSession, folder: str) -> None:
+    """Ingest the raw messages of a fleet folder: accepted pings join its telemetry, refused ones its quarantine."""
+    version, tables = current(spark, folder)
+    judged = materialize(spark, ingest.outcome_rows(ingest.classify(
+        _t(spark, folder, "raw_pings"), _t(spark, folder, "sensors"))), "judged_messages")
+    _publish_judged(spark, folder, judged, version, tables.get("quarantine", []))
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge the quarantine of a fleet folder again with its sensors of today.
+
+    Messages that are accepted now leave the quarantine for the telemetry in
+    one switch of both tables, so each is recovered once, whenever the job
+    stops or runs again.  The others stay, with today's reason.  Returns
+    ``ingest_id, reason_before, reason_after, vehicle_id`` per refused message.
+    """
+    version, _ = current(spark, folder)
+    judged = materialize(spark, ingest.judge_again(
+        _t(spark, folder, "quarantine"), _t(spark, folder, "sensors")), "judged_messages")
+    _publish_judged(spark, folder, judged, version, [])
+    accepted = F.col("reason").isNull()
+    return judged.select("ingest_id", "reason_before", F.col("reason").alias("reason_after"),
+                         F.when(accepted, F.col("vehicle_id")).alias("vehicle_id"))
+
+
+def _publish_judged(spark: SparkSession, folder: str, judged: DataFrame, version: int, quarantine: list[str]) -> None:
+    new = _Snapshots(spark)
+    new.write("telemetry", ingest.accepted_rows(judged))
+    new.write("quarantine", ingest.rejected_rows(judged))
+    publish(spark, folder, {"telemetry": current(spark, folder)[1]["telemetry"] + new.paths["telemetry"],
+                            "quarantine": quarantine + new.paths["quarantine"]}, version)
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the raw messages, let the changes to tracking units take effect,
+    and recover refused messages; one row per message refused at first."""
+    folder = new_snapshot_path(spark, "fleet")
+    open_fleet(spark, tables_dir, folder)
+    ingest_and_publish(spark, folder)
+    publish_changes(spark, folder, ("sensors",))
+    return replay_quarantine(spark, folder)
+
+
 # --------------------------------------------------------------- streaming
 
 def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:

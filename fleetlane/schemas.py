@@ -125,6 +125,7 @@ TABLES: dict[str, T.StructType] = {
     "waypoints": WAYPOINTS,
     "daily_summaries": DAILY_SUMMARIES,
     "raw_pings": RAW_PINGS,
+    "quarantine": REJECTS,
     "change_requests": CHANGE_REQUESTS,
 }
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlane import schemas
+from fleetlane.sources.published import current
 
 
 def table_path(folder: str, name: str) -> str:
@@ -56,9 +57,13 @@ def conform(df: DataFrame, schema: T.StructType, *, fill_missing: bool = False)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one fleet table from a table folder with its declared schema."""
-    df = spark.read.parquet(table_path(folder, name))
-    return conform(df, schemas.TABLES[name])
+    """Read one fleet table from a table folder with its declared schema.
+
+    In a fleet folder, that is the table of the version in force (see
+    :mod:`fleetlane.sources.published`).
+    """
+    paths = current(spark, folder)[1].get(name) or [table_path(folder, name)]
+    return conform(spark.read.parquet(*paths), schemas.TABLES[name])
 
 
 # Values that columns added by later layouts take on rows written before they

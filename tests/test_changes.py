@@ -241,3 +241,33 @@ def test_conflicts_across_the_operations_of_a_batch(spark, tables):
 
     after = {n: out.get(n, before[n]) for n in before}
     assert set(quality.constraint_audit(after).collect()) <= set(quality.constraint_audit(before).collect())
+
+
+def test_a_repeated_key_counts_once_in_any_session(spark, tables):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    got, out = _run(spark, tables, "vehicles", "patch", [
+        (1, 2, "customer", "vehicles", "patch", 10, None, '{"plate": "QQ 1", "plate": "QQ 2"}')])
+    assert got == {1: ("applied", None)}
+    assert {r.id: r.plate for r in out["vehicles"].collect()} == {10: "QQ 2", 11: "BB 2"}
+
+
+def test_changes_in_turn_see_the_ones_before(spark, tables):
+    requests = _reqs(spark, [
+        (1, 2, "customer", "vehicles", "deactivate", 10, None, "{}"),  # allowed once its unit is off
+        (2, 2, "customer", "sensors", "deactivate", 30, None, "{}"),
+        (3, 2, "customer", "sensors", "insert", None, None, '{"vehicle_id": 10, "serial_number": "SN-B"}'),
+        (4, 2, "customer", "sensors", "deactivate", None, None, "{}"),
+        (5, 3, "customer", "vehicles", "deactivate", 11, None, "{}"),
+        (6, 3, "customer", "vehicles", "paint", 11, None, "{}")])
+    written = []
+
+    def write(name, df):
+        written.append(name)
+        return df.checkpoint()
+
+    result = changes.apply_in_turn(requests, tables, P, write)
+    got = {r.change_seq: (r.entity, r.action, r.status, r.reason) for r in result.outcomes.collect()}
+    assert got[1] == ("vehicles", "deactivate", "refused", "blocked")  # the new unit is on
+    assert got[2][2:] == got[3][2:] == got[5][2:] == ("applied", None) and got[6][3] == "unsupported"
+    assert written == ["sensors", "sensors", "vehicles"]
+    assert {r.id: r.is_active for r in result["vehicles"].collect()} == {10: True, 11: False}
