@@ -1,19 +1,19 @@
 """Removes lines that occur elsewhere in the corpus, exactly or nearly.
 
-Lines are compared in a normal form without case, digits and punctuation.
-Equal ones are merged first.  Edits anywhere in a line leave some runs of
-letters whole, so lines that share a run from a sample of each are compared, and
-linked if their edit similarity is high enough.  Of every group of linked lines,
-the first occurrence stays.
+Equal lines are merged first.  Edits anywhere in a line leave some runs of its
+letters whole, so lines that share a run from a sample of each are looked at
+together.  Pairs whose lengths and places of the run rule out a high edit
+similarity are passed over, the others are compared as they are written.  Of
+every group of linked lines, the first occurrence stays.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +22,16 @@ from fleetlane.llm.graph import components, stars
 from fleetlane.sources.tables import materialize
 
 SIMILARITY = 0.8
-# Runs of letters sampled from a line, and the share of runs that stay whole in the least similar pairs.
-RUNS, WHOLE = 48, 0.044
-# Runs found in this many lines of one document in SAMPLE are common.  A line is
-# looked up by its other runs if it has RARE of them.
-COMMON, SAMPLE, RARE = 4, 4, 16
-# Common runs that are told apart at most, the most frequent ones first.
-MAX_COMMON = 1 << 19
+# Shorter lines are removed only if they are equal: one edit makes "Page 1" another page.
+LEAST_WORDS = 5
+# Runs of letters sampled from a line, and the letters of each.
+RUNS, LENGTH = 12, 12
+# Lines of one run that a task compares with as many others at most.
+TILE = 8192
 
 _INSIDE = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
 _BREAK = np.arange(256) != 10
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -79,26 +79,15 @@ def _pieces(text: str) -> int:
     return int.from_bytes(np.packbits(bits).tobytes())
 
 
-def _normal(raw: bytes) -> str:
-    """A line in normal form: lower-case words, joined by single spaces."""
-    data = words.lower_latin(np.frombuffer(raw, np.uint8))
-    return " ".join(np.where(_INSIDE[data], data, 32).astype(np.uint8).tobytes().decode("utf-8", "replace").split())
-
-
-def run_length(similarity: float) -> int:
-    """Bytes of a run, so that edits all over a line leave ``WHOLE`` of its runs as they are."""
-    return min(max(round(math.log(WHOLE) / math.log(similarity)), 8), 16) if similarity < 1 else 16
-
-
-def sampled_runs(letters: np.ndarray, size: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of about ``RUNS`` runs of each line, and the line of each.
+def sampled_runs(letters: np.ndarray, size: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of about ``RUNS`` runs of each line, the line of each, and its place there.
 
     ``letters`` are the lines' letters without anything between them, ``size``
     how many each line has.  The smallest hashes are taken, so that similar
     lines choose the same runs.
     """
     if len(letters) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     eight = np.ndarray(len(letters) - 7, "<u8", np.ascontiguousarray(letters), strides=(1,))
     n = len(letters) - length + 1
     h = eight[:n] * np.uint64(0x9E3779B97F4A7C15)
@@ -114,59 +103,67 @@ def sampled_runs(letters: np.ndarray, size: np.ndarray, length: int) -> tuple[np
     first = np.cumsum(size) - size
     line = np.searchsorted(first + size, at, "right")
     inside = at - first[line] < runs[line]
-    return words.mix(h[at[inside]]), line[inside]
-
-
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number and hash of every line that has a word."""
-    for batch in batches:
-        for a, doc, number, line, *_ in _lines(batch.column(2)):
-            doc = pa.array(doc + a)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(number), pa.array(line)],
-                ["doc_id", "copy", "number", "line"])
+    at, line = at[inside], line[inside]
+    return words.mix(h[at]), line, at - first[line]
 
 
 def _lines(texts: pa.Array) -> Iterator[tuple]:
-    """Lines that have a word: first text of the chunk, then text, number, hash and size of each, and all their letters."""
+    """Lines that aren't blank, in chunks of texts.
+
+    First text of the chunk; text, number, hash and bytes of each line; the
+    number of its letters, or none if it has few words; and all those letters.
+    """
     data, offsets = words.text_bytes(texts)
     for a, b in words.chunks(offsets):
-        part = words.lower_latin(data[offsets[a] : offsets[b]])
+        part = data[offsets[a] : offsets[b]]
         off = offsets[a : b + 1] - offsets[a]
-        rows, found = words.split(part, off, _BREAK), words.split(part, off, _INSIDE)
-        if not len(found.start):
+        rows = words.split(part, off, _BREAK)
+        if not len(rows.start):
             continue
-        h, at = words.hashes(part, found), np.searchsorted(rows.start, found.start, "right") - 1
-        first = np.flatnonzero(np.diff(at, prepend=-1))
-        place = np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))
-        line = np.add.reduceat(words.mix(h ^ words.mix(place.astype(np.uint64) + np.uint64(1))), first)
-        some = at[first]
+
+        def count(what: np.ndarray, start: np.ndarray = rows.start) -> np.ndarray:
+            return np.add.reduceat(what, start, dtype=np.int32)
+
+        some = count(~_SPACE[part]) > 0
+        inside = _INSIDE[part]
+        begins = inside.copy()
+        begins[1:] &= ~inside[:-1]
+        size = np.where(count(begins) >= LEAST_WORDS, count(inside), 0)
+        raw = part.tobytes()
+        start, length, text = rows.start[some], rows.length[some], rows.text[some]
+        line = np.fromiter((xxhash.xxh64_intdigest(raw[i:j]) for i, j in zip(start.tolist(), (start + length).tolist(), strict=True)),
+                           np.uint64, len(start))
         breaks = np.append(0, np.cumsum(part == 10))
-        number = breaks[rows.start[some]] - breaks[off[rows.text[some]]]
-        yield a, rows.text[some], number, line.view(np.int64), np.add.reduceat(found.length, first), part[_INSIDE[part]]
+        number = breaks[start] - breaks[off[text]]
+        inside[rows.start[0] :] &= np.repeat(size > 0, np.diff(rows.start, append=len(part)))
+        yield a, text, number, line.view(np.int64), length, size[some], words.lower_latin(part)[inside]
 
 
-def _runs(length: int, common: np.ndarray):
-    """Sampled runs of every line, without the common ones if enough others are left."""
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number and hash of every line that isn't blank."""
+    for batch in batches:
+        for a, doc, number, line, *_ in _lines(batch.column(2)):
+            doc = pa.array(doc + a)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(doc), batch.column(1).take(doc), pa.array(number), pa.array(line)],
+                ["doc_id", "copy", "number", "line"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
-        for batch in batches:
-            for *_, line, size, letters in _lines(batch.column(0)):
-                key, at = sampled_runs(letters, size, length)
-                # a line that comes again and again is described once
-                new, first = np.unique(line, return_index=True)
-                fresh = np.zeros(len(line), bool)
-                fresh[first[~np.isin(new, seen)]] = True
-                seen = np.union1d(seen, new)
-                key, at = key[fresh[at]].view(np.int64), at[fresh[at]]
-                if len(common):
-                    rare = common[np.minimum(np.searchsorted(common, key), len(common) - 1)] != key
-                    stays = rare | (np.bincount(at, rare, len(line)) < RARE)[at]
-                    key, at = key[stays], at[stays]
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(line[at])], ["key", "line"])
 
-    return run
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sampled runs of every line with enough words."""
+    seen = np.zeros(0, np.int64)
+    for batch in batches:
+        for *_, line, length, size, letters in _lines(batch.column(0)):
+            key, at, place = sampled_runs(letters, size)
+            # a line that comes again and again is described once
+            new, first = np.unique(line, return_index=True)
+            fresh = np.zeros(len(line), bool)
+            fresh[first[~np.isin(new, seen)]] = True
+            seen = np.union1d(seen, new)
+            own = fresh[at]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[own].view(np.int64)), pa.array(line[at[own]]), pa.array(length[at[own]].astype(np.int32)),
+                 pa.array(place[own].astype(np.int32))], ["key", "line", "length", "place"])
 
 
 def _by_key(work):
@@ -188,18 +185,44 @@ def _by_key(work):
     return run
 
 
-def _meetings(key, line) -> pa.RecordBatch:
-    """Lines that share a run with another one, by a hash of all lines that share it.
+def _meetings(similarity: float):
+    """Lines that may be similar to another one with the same run, by a hash of all that meet there.
 
-    Similar lines share many runs, and most often the same lines do.
+    Similar lines share many runs, and most often the same lines do.  Edits
+    change the length of a line and the place of a run by one each at most.
     """
-    pairs = np.unique(np.rec.fromarrays([key.to_numpy(), line.to_numpy()], names="key,line"))
-    key, line = pairs["key"], np.ascontiguousarray(pairs["line"])
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-    size = np.diff(first, append=len(key))
-    group = np.repeat(np.add.reduceat(words.mix(line.view(np.uint64)), first), size).view(np.int64)
-    several = np.repeat(size > 1, size)
-    return pa.RecordBatch.from_arrays([pa.array(group[several]), pa.array(line[several])], ["meeting", "line"])
+    most = TILE
+
+    def work(key, line, length, place) -> pa.RecordBatch:
+        rows = np.rec.fromarrays([c.to_numpy() for c in (key, length, line, place)], names="key,length,line,place")
+        rows = rows[np.unique(rows[["key", "length", "line"]], return_index=True)[1]]
+        key, length, line, place = (np.ascontiguousarray(rows[c]) for c in ("key", "length", "line", "place"))
+        met, at, step = np.zeros(len(key), bool), np.arange(len(key)), 0
+        while len(at):
+            step += 1
+            at = at[at + step < len(key)]
+            edits = (1 - similarity) * length[at + step]
+            at, edits = (x[(key[at] == key[at + step]) & (length[at + step] - length[at] <= edits)] for x in (at, edits))
+            near = at[np.abs(place[at + step] - place[at]) <= edits]
+            met[near] = met[near + step] = True
+        key, line = key[met], line[met]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+        size = np.diff(first, append=len(key))
+        order = np.lexsort((line, key))
+        group = np.add.reduceat(words.mix(line[order].view(np.uint64)), first) if len(first) else np.zeros(0, np.uint64)
+        small = np.repeat(size <= most, size)
+        out = [(np.repeat(group, size)[small], line[small])]
+        for k in np.flatnonzero(size > most):  # a crowded run is split into blocks, which meet in pairs
+            blocks = np.array_split(line[first[k] : first[k] + size[k]], -(-size[k] // most))
+            for i, a in enumerate(blocks):
+                for j, b in enumerate(blocks[:i]):
+                    tile = words.mix(np.full(len(a) + len(b), group[k] + np.uint64(i << 32 | j), np.uint64))
+                    out.append((tile, np.append(a, b)))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([g for g, _ in out]).view(np.int64)), pa.array(np.concatenate([x for _, x in out]))],
+            ["meeting", "line"])
+
+    return _by_key(work)
 
 
 def _verified(similarity: float):
@@ -244,20 +267,15 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     place = F.struct("doc_id", "copy", "number")
     merged = materialize(spark, lines.groupBy("line").agg(F.min(place).alias("first")), "merged_lines")
 
-    length, bodies = run_length(similarity), keyed.select("text")
-    sample = bodies.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(SAMPLE)) == 0)
-    common = sample.mapInArrow(_runs(length, np.zeros(0, np.int64)), "key long, line long").groupBy("key").agg(
-        F.count("*").alias("n")).where(F.col("n") >= COMMON).orderBy(F.desc("n"), "key").limit(MAX_COMMON).select("key").toArrow()
-    runs = bodies.mapInArrow(_runs(length, np.sort(common.column(0).to_numpy())), "key long, line long")
+    runs = keyed.select("text").mapInArrow(_runs, "key long, line long, length int, place int")
     near = materialize(spark, runs.repartition("key").sortWithinPartitions("key").mapInArrow(
-        _by_key(_meetings), "meeting long, line long").distinct(), "similar_lines")
+        _meetings(similarity), "meeting long, line long").distinct(), "similar_lines")
     wanted = merged.join(near.select("line").distinct(), "line").groupBy("first.doc_id", "first.copy").agg(
         F.collect_list(F.struct(F.col("first.number"), "line")).alias("wanted"))
-    normal = F.pandas_udf(lambda s: s.map(lambda t: _normal(t.encode())), "string")
     texts = keyed.join(wanted, keyed.doc_id.eqNullSafe(wanted.doc_id) & (keyed.copy == wanted.copy)).select(
         F.explode("wanted").alias("w"), F.split("text", "\n").alias("parts")).select(
-        "w.line", F.get("parts", F.col("w.number").cast("int")).alias("text")).dropDuplicates(["line"])
-    links = near.join(texts.select("line", normal("text").alias("text")), "line").select("meeting", "line", "text")
+        "w.line", F.lower(F.get("parts", F.col("w.number").cast("int"))).alias("text")).dropDuplicates(["line"])
+    links = near.join(texts, "line").select("meeting", "line", "text")
     links = links.repartition("meeting").sortWithinPartitions("meeting", F.length("text"), "line").mapInArrow(
         _verified(similarity), "a long, b long")
 
@@ -273,14 +291,17 @@ def deduplicate(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Every row of ``docs``, its ``text`` without the lines that occur before.
 
     "Before" means at a smaller doc_id, or further up in the same text; a null
-    doc_id comes first.  Lines without a word stay unless they are all that is
-    left, and a text whose lines all go becomes empty.  Rows equal in
-    ``doc_id`` and ``text`` are one document and keep the same lines.  Null
-    texts stay null.  Other columns are passed on, whatever they are called.
+    doc_id comes first.  Lines are equal if all their characters are.  Lines of
+    ``LEAST_WORDS`` words or more (runs of letters) also go if enough of an
+    earlier one stays when it is edited into them, whatever the case of its
+    letters.  Blank lines stay unless they are all that is left, and a text
+    whose lines all go becomes empty.  Rows equal in ``doc_id`` and ``text`` are
+    one document and keep the same lines.  Null texts stay null.  Other columns
+    are passed on, whatever they are called.
 
     Similar lines are missed if no sampled run of letters is the same in both:
     hardly ever when words differ, more often when single letters do all over a
-    short line.
+    line.
     """
     gone = repeated_lines(docs, similarity)
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))

@@ -61,6 +61,36 @@ def test_lines_with_edits_anywhere_are_found(spark):
     assert sum(300 + i not in left for i in range(300)) >= 0.98 * sum(pairs) > 250
 
 
+def test_lines_that_differ_in_what_matters_stay(spark):
+    lines = ["Page 1", "Page 2", "Page 27", "3 May 2020 12:00", "9 May 1999 08:15", "17 | 4.5 | 9", "17 | 4.6 | 9", "}", " "]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(["17 | 4.5 | 9", "Page 3", "}", "page 1"]))], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.deduplicate(docs).collect()}
+    assert got == {1: "\n".join(lines), 2: "Page 3\npage 1"}
+
+
+def test_groups_of_lines_match_all_pairs(spark, monkeypatch):
+    rng = random.Random(12)
+    base = [sentence(rng, rng.choice(["aa", "bb"]), rng.randint(8, 40)) for _ in range(60)]
+    lines = list(base)
+    for _ in range(240):  # words replaced, dropped or added, also in lines that were edited before
+        line = rng.choice(lines).split()
+        for _ in range(rng.randint(1, 1 + len(line) // 6)):
+            at = rng.randrange(len(line))
+            line[at : at + rng.randint(0, 1)] = [sentence(rng, words=1)[:-1]] * rng.randint(0, 1)
+        lines.append(" ".join(line))
+    root = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if root[i] != root[j] and line_dedup.similar(a.lower(), b.lower(), 0.8):
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    for tile in (line_dedup.TILE, 4):  # the same when crowded runs are compared in blocks
+        monkeypatch.setattr(line_dedup, "TILE", tile)
+        left = {r.doc_id for r in line_dedup.deduplicate(docs).where("text != ''").collect()}
+        assert left >= set(root) and len(left) <= len(set(root)) * 1.05
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(150, 64))
