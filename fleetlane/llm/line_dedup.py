@@ -2,9 +2,9 @@
 
 Equal lines are merged first.  Edits anywhere in a line leave some runs of its
 letters whole, so lines that share a run from a sample of each are looked at
-together.  Pairs whose lengths and places of the run rule out a high edit
-similarity are passed over, the others are compared as they are written.  Of
-every group of linked lines, the first occurrence stays.
+together.  Pairs that differ on both sides of the run, or too much in length,
+are passed over; the others are compared as they are written.  Of every group
+of linked lines, the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -34,9 +34,11 @@ _BREAK = np.arange(256) != 10
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def edit_distance(a: str, b: str) -> int:
+def edit_distance(a: str, b: str, most: int | None = None) -> int:
     """Insertions, deletions and replacements between two strings, a column of the table at a time.
 
+    If there are more than ``most``, it may stop early and return any larger number.
+
     The bits of two integers say where neighbouring cells of the column rise or
     fall by one (Myers' algorithm).
     """
@@ -51,7 +53,11 @@ def edit_distance(a: str, b: str) -> int:
         where[c] = where.get(c, 0) | 1 << i
     full, top, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
     rise, fall = full, 0
-    for c in b:
+    # each column left can lower the distance by one
+    bound = (len(a) + len(b) if most is None else most) + len(b)
+    for done, c in enumerate(b):
+        if distance + done > bound:
+            return distance + done - len(b)
         match = where.get(c, 0)
         diagonal = (((match & rise) + rise) ^ rise) | match | fall
         up, down = fall | ~(diagonal | rise) & full, rise & diagonal
@@ -65,7 +71,7 @@ def edit_distance(a: str, b: str) -> int:
 def similar(a: str, b: str, least: float) -> bool:
     """Whether at most ``1 - least`` of the longer string has to be edited."""
     size = max(len(a), len(b))
-    return abs(len(a) - len(b)) <= (1 - least) * size and edit_distance(a, b) <= (1 - least) * size
+    return abs(len(a) - len(b)) <= (1 - least) * size and edit_distance(a, b, int((1 - least) * size)) <= (1 - least) * size
 
 
 def _pieces(text: str) -> int:
@@ -80,14 +86,15 @@ def _pieces(text: str) -> int:
 
 
 def sampled_runs(letters: np.ndarray, size: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of about ``RUNS`` runs of each line, the line of each, and its place there.
+    """Hashes of about ``RUNS`` runs of each line, the line of each, and the letters around it.
 
     ``letters`` are the lines' letters without anything between them, ``size``
     how many each line has.  The smallest hashes are taken, so that similar
-    lines choose the same runs.
+    lines choose the same runs.  A hash of the four letters before a run is in
+    the upper half of the last result, one of those after it in the lower half.
     """
     if len(letters) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
     eight = np.ndarray(len(letters) - 7, "<u8", np.ascontiguousarray(letters), strides=(1,))
     n = len(letters) - length + 1
     h = eight[:n] * np.uint64(0x9E3779B97F4A7C15)
@@ -104,7 +111,15 @@ def sampled_runs(letters: np.ndarray, size: np.ndarray, length: int = LENGTH) ->
     line = np.searchsorted(first + size, at, "right")
     inside = at - first[line] < runs[line]
     at, line = at[inside], line[inside]
-    return words.mix(h[at]), line, at - first[line]
+    four = np.ndarray(len(letters) - 3, "<u4", np.ascontiguousarray(letters), strides=(1,))
+
+    def hashed(start: np.ndarray, known: np.ndarray) -> np.ndarray:
+        grams = np.where(known, four[np.clip(start, 0, len(four) - 1)], 0).astype(np.uint32)
+        return grams * np.uint32(0x9E3779B1) >> np.uint32(16)
+
+    before = hashed(at - 4, at - 4 >= first[line])
+    after = hashed(at + length, at + length + 4 <= first[line] + size[line])
+    return words.mix(h[at]), line, before << np.uint32(16) | after
 
 
 def _lines(texts: pa.Array) -> Iterator[tuple]:
@@ -154,7 +169,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen = np.zeros(0, np.int64)
     for batch in batches:
         for *_, line, length, size, letters in _lines(batch.column(0)):
-            key, at, place = sampled_runs(letters, size)
+            key, at, around = sampled_runs(letters, size)
             # a line that comes again and again is described once
             new, first = np.unique(line, return_index=True)
             fresh = np.zeros(len(line), bool)
@@ -163,7 +178,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = fresh[at]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key[own].view(np.int64)), pa.array(line[at[own]]), pa.array(length[at[own]].astype(np.int32)),
-                 pa.array(place[own].astype(np.int32))], ["key", "line", "length", "place"])
+                 pa.array(around[own].view(np.int32))], ["key", "line", "length", "around"])
 
 
 def _by_key(work):
@@ -188,22 +203,23 @@ def _by_key(work):
 def _meetings(similarity: float):
     """Lines that may be similar to another one with the same run, by a hash of all that meet there.
 
-    Similar lines share many runs, and most often the same lines do.  Edits
-    change the length of a line and the place of a run by one each at most.
+    Their lengths must allow for the similarity, and the letters before or
+    after the run must be the same, as they are in most runs that edits leave
+    whole.  Similar lines share many runs, and most often the same lines do.
     """
     most = TILE
 
-    def work(key, line, length, place) -> pa.RecordBatch:
-        rows = np.rec.fromarrays([c.to_numpy() for c in (key, length, line, place)], names="key,length,line,place")
+    def work(key, line, length, around) -> pa.RecordBatch:
+        rows = np.rec.fromarrays([c.to_numpy() for c in (key, length, line, around)], names="key,length,line,around")
         rows = rows[np.unique(rows[["key", "length", "line"]], return_index=True)[1]]
-        key, length, line, place = (np.ascontiguousarray(rows[c]) for c in ("key", "length", "line", "place"))
+        key, length, line, around = (np.ascontiguousarray(rows[c]) for c in ("key", "length", "line", "around"))
         met, at, step = np.zeros(len(key), bool), np.arange(len(key)), 0
         while len(at):
             step += 1
             at = at[at + step < len(key)]
-            edits = (1 - similarity) * length[at + step]
-            at, edits = (x[(key[at] == key[at + step]) & (length[at + step] - length[at] <= edits)] for x in (at, edits))
-            near = at[np.abs(place[at + step] - place[at]) <= edits]
+            at = at[(key[at] == key[at + step]) & (length[at + step] - length[at] <= (1 - similarity) * length[at + step])]
+            differ = around[at] ^ around[at + step]
+            near = at[(differ & 0xFFFF == 0) | (differ >> 16 == 0)]
             met[near] = met[near + step] = True
         key, line = key[met], line[met]
         first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
@@ -232,8 +248,8 @@ def _verified(similarity: float):
         key, line, text = key.to_numpy(), line.to_numpy(), text.to_pylist()
         size = np.array([len(t) for t in text])
         pieces: dict[int, int] = {}
-        # evenly spread edits leave this share of the pieces whole; half of it is enough for a closer look
-        whole = similarity**6 / 2
+        # single letters edited all over leave about this share of the pieces whole, other edits far more
+        whole = 0.9 * similarity**6
 
         def alike(i: int, j: int) -> bool:
             a, b = (pieces[k] if k in pieces else pieces.setdefault(k, _pieces(text[k])) for k in (i, j))
@@ -267,7 +283,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     place = F.struct("doc_id", "copy", "number")
     merged = materialize(spark, lines.groupBy("line").agg(F.min(place).alias("first")), "merged_lines")
 
-    runs = keyed.select("text").mapInArrow(_runs, "key long, line long, length int, place int")
+    runs = keyed.select("text").mapInArrow(_runs, "key long, line long, length int, around int")
     near = materialize(spark, runs.repartition("key").sortWithinPartitions("key").mapInArrow(
         _meetings(similarity), "meeting long, line long").distinct(), "similar_lines")
     wanted = merged.join(near.select("line").distinct(), "line").groupBy("first.doc_id", "first.copy").agg(
