@@ -89,8 +89,7 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, decode it again, and sum up both."""
-    path = _tokenizer("byte_bpe_50k.json")
-    return lexicon.decode(lexicon.encode(_read(spark, tables_dir, "documents"), path), path).select(
+    return lexicon.encode(_read(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
 

@@ -28,7 +28,7 @@ from fleetlane.sources.tables import work_root
 LEXICON_WORDS = 1 << 16
 # Longer words are left to exact merging.
 LONGEST = 32
-_REMEMBERED = 300_000
+_REMEMBERED = 1 << 16
 _NEVER = 1 << 30
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -212,7 +212,7 @@ def frequent_words(docs: DataFrame, size: int = LEXICON_WORDS) -> list[bytes]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = words.text_bytes(batch.column(0))
-            for a, b in words.chunks(offsets, 16 << 20):
+            for a, b in words.chunks(offsets):
                 part = data[offsets[a] : offsets[b]]
                 found = split(part, offsets[a : b + 1] - offsets[a])
                 short = found.length <= LONGEST
@@ -238,9 +238,12 @@ def _share(spark: SparkSession, table: np.ndarray) -> str:
     return name
 
 
-def encode(docs: DataFrame, tokenizer: str, size: int = LEXICON_WORDS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, size: int = LEXICON_WORDS, decoded: bool = False) -> DataFrame:
     """``doc_id, ids`` of every row: its text in a byte-level BPE vocabulary.
 
+    If ``decoded``, ``text`` follows: what :func:`decode` makes of the ids, in
+    the same pass.
+
     ``tokenizer`` is the path of the vocabulary's description.  ``ids`` are
     little-endian unsigned 32-bit integers.  Null and empty texts have none.
     The lexicon is made from ``docs`` and decides only how fast this is: words
@@ -248,15 +251,16 @@ def encode(docs: DataFrame, tokenizer: str, size: int = LEXICON_WORDS) -> DataFr
     """
     spark = docs.sparkSession
     with open(tokenizer, encoding="utf-8") as f:
-        description = f.read()
-    vocabulary = Vocabulary(description)
+        vocabulary = Vocabulary(f.read())
     entries = [(w, vocabulary.encode(w.decode("utf-8"))) for w in frequent_words(docs, size)]
     name = _share(spark, compile_automaton(entries))
-    shared = spark.sparkContext.broadcast(description)
+    # workers keep it from task to task
+    shared = spark.sparkContext.broadcast((vocabulary, *vocabulary.table()))
     held: list = []
 
     def code(part: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        automaton, vocabulary, known = held
+        automaton, known = held
+        vocabulary = shared.value[0]
         found = split(part, offsets)
         place = automaton.find(part, found)
         other = np.flatnonzero(place < 0)
@@ -275,15 +279,23 @@ def encode(docs: DataFrame, tokenizer: str, size: int = LEXICON_WORDS) -> DataFr
 
     def run(texts: pa.Array) -> list[pa.Array]:
         if not held:
-            held[:] = Automaton(np.memmap(SparkFiles.get(name), np.int32, "r")), Vocabulary(shared.value), {}
+            held[:] = Automaton(np.memmap(SparkFiles.get(name), np.int32, "r")), {}
         data, offsets = words.text_bytes(texts)
-        out = []
+        out, again = [pa.array([], pa.binary())], [pa.array([], pa.string())]
         for a, b in words.chunks(offsets):
             ids, n = code(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
             out.append(_binary(ids.astype("<u4").tobytes(), np.cumsum(n) * 4))
-        return [pa.concat_arrays(out) if out else pa.array([], pa.binary())]
+            if decoded:
+                again.append(_texts(out[-1], *shared.value[1:]))
+        return [pa.concat_arrays(out), *([pa.concat_arrays(again)] if decoded else [])]
+
+    return map_texts(docs, run, "ids binary, text string" if decoded else "ids binary")
+
 
-    return map_texts(docs, run, "ids binary")
+def _texts(coded: pa.Array, raw: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """What lists of ids stand for, given the bytes of all tokens."""
+    return pa.array([words.gather(raw, ends, np.frombuffer(ids.as_py(), "<u4"))[0].tobytes().decode("utf-8", "replace")
+                     for ids in coded], pa.string())
 
 
 def _binary(raw: bytes, ends: np.ndarray) -> pa.Array:
@@ -303,8 +315,6 @@ def decode(coded: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, ends = shared.value
         for batch in batches:
-            texts = [words.gather(raw, ends, np.frombuffer(ids.as_py(), "<u4"))[0].tobytes().decode("utf-8", "replace")
-                     for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _texts(batch.column(1), raw, ends)], ["doc_id", "ids", "text"])
 
     return coded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")

@@ -12,7 +12,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -136,6 +135,14 @@ def score_documents(docs: DataFrame, model: Model, threshold: float = THRESHOLD)
 
 
 def remove_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-    score = F.pandas_udf(lambda texts: pd.Series(model.scores(pa.Array.from_pandas(texts, type=pa.string()))), "double")
-    return docs.where(score(F.col("text").cast("string")) < threshold)
+    """The rows of ``docs`` that score below ``threshold``, with all their columns.
+
+    Null and empty texts have nothing toxic and stay; repeated rows are judged alike.
+    """
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(batch.column(text).cast(pa.string())) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
