@@ -68,6 +68,30 @@ def edit_distance(a: str, b: str, most: int | None = None) -> int:
     return distance
 
 
+def some_edits(a: str, b: str) -> int:
+    """A number of edits that make ``b`` of ``a``: quick to find, and seldom far from the least.
+
+    Where the strings part, both go on from the next few letters that they share.
+    """
+    i = j = edits = 0
+    while i < len(a) and j < len(b):
+        step = 64
+        while step:
+            if a[i : i + step] == b[j : j + step] and i + step <= len(a):
+                i, j = i + step, j + step
+            else:
+                step //= 2
+        for skipped in (0, 1, 2, 4, 8, 16, 32):
+            found = b.find(a[i + skipped : i + skipped + 8], j, j + 2 * skipped + 48) if i + skipped + 8 <= len(a) else -1
+            if found >= 0:
+                edits += max(skipped, found - j)
+                i, j = i + skipped, found
+                break
+        else:
+            break
+    return edits + max(len(a) - i, len(b) - j)
+
+
 def similar(a: str, b: str, least: float) -> bool:
     """Whether at most ``1 - least`` of the longer string has to be edited."""
     size = max(len(a), len(b))
@@ -252,6 +276,8 @@ def _verified(similarity: float):
         whole = 0.9 * similarity**6
 
         def alike(i: int, j: int) -> bool:
+            if some_edits(text[i], text[j]) <= (1 - similarity) * max(size[i], size[j]):
+                return True
             a, b = (pieces[k] if k in pieces else pieces.setdefault(k, _pieces(text[k])) for k in (i, j))
             return (a & b).bit_count() >= whole * min(a.bit_count(), b.bit_count()) and similar(text[i], text[j], similarity)
 

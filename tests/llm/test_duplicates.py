@@ -20,7 +20,12 @@ def test_edit_distance():
     rng = random.Random(3)
     for _ in range(400):
         a, b = ("".join(rng.choices("abc", k=rng.randint(0, 12))) for _ in range(2))
-        assert line_dedup.edit_distance(a, b) == plain(a, b)
+        assert line_dedup.edit_distance(a, b) == plain(a, b) <= line_dedup.some_edits(a, b)
+    for _ in range(200):
+        a = sentence(rng, words=30)
+        at = rng.randrange(len(a))
+        b = a[:at] + rng.choice(["", "x", "yz "]) + a[at + rng.randint(0, 3) :]
+        assert line_dedup.edit_distance(a, b) <= line_dedup.some_edits(a, b) <= 12
 
 
 def test_line_dedup(spark):
