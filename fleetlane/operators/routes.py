@@ -1,4 +1,4 @@
-"""What trucks and drivers did on the road: distance, runs, missed stops, work days.
+"""What trucks and drivers did on the road: distance, runs, missed stops, overloads, work days, months.
 
 A busy vehicle may own a large share of all pings and visits, so nothing here
 sorts a vehicle's whole history in one task.  Rows are ordered inside a
@@ -139,3 +139,67 @@ def route_runs(waypoints: DataFrame, stops: DataFrame) -> DataFrame:
         total["stops"].cast("long").alias("stop_count"),
         total["received"].cast("decimal(12,2)").alias("load_received_kg"),
         total["delivered"].cast("decimal(12,2)").alias("load_delivered_kg"))
+
+
+def overload_episodes(telemetry: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Unbroken runs of weighings above the vehicle's capacity.
+
+    A weighing is a ping with a load, taken in ``(recorded_at, id)`` order.  A
+    load up to the capacity ends the run, at the time of that weighing
+    (``ended_at``, NULL while the truck is still overloaded).  Vehicles without
+    a capacity above 0 give no rows.
+
+    Each weighing is numbered by the weighings within the capacity before it.
+    A number then stands for one run and the weighing that ends it, so both
+    come out of one grouped pass that combines before its shuffle.
+    """
+    limits = vehicles.filter(F.col("capacity_kg") > 0).dropDuplicates(["id"]).select(
+        F.col("id").alias("vehicle_id"), "capacity_kg")
+    weighings = telemetry.filter(F.col("load_kg").isNotNull()).join(limits, "vehicle_id").select(
+        "vehicle_id", "id", "recorded_at", "load_kg", (F.col("load_kg") > F.col("capacity_kg")).alias("over"),
+        F.floor(F.unix_micros("recorded_at") / F.lit(BUCKET_MICROS)).alias("hour"))
+    allowed = (~F.col("over")).cast("long")
+    before = Window.unboundedPreceding, -1
+    within = Window.partitionBy("vehicle_id", "hour").orderBy("recorded_at", "id")
+    numbered = weighings.withColumn("run", F.coalesce(F.sum(allowed).over(within.rowsBetween(*before)), F.lit(0)))
+    hours = weighings.groupBy("vehicle_id", "hour").agg(F.sum(allowed).alias("allowed")).select(
+        "vehicle_id", "hour", F.coalesce(F.sum("allowed").over(
+            Window.partitionBy("vehicle_id").orderBy("hour").rowsBetween(*before)), F.lit(0)).alias("offset"))
+    over, at = F.col("over"), F.struct("recorded_at", "id")
+    runs = numbered.join(hours, ["vehicle_id", "hour"]).groupBy(
+        "vehicle_id", (F.col("run") + F.col("offset")).alias("run")).agg(
+        F.min(F.when(over, at)).alias("first"), F.max(F.when(over, F.col("recorded_at"))).alias("last_over_at"),
+        F.max(F.when(~over, F.col("recorded_at"))).alias("ended_at"), F.count_if(over).alias("ping_count"),
+        F.max(F.when(over, F.col("load_kg"))).alias("max_load_kg"))
+    return runs.filter(F.col("ping_count") > 0).select(
+        "vehicle_id", F.col("first.id").alias("first_telemetry_id"), F.col("first.recorded_at").alias("started_at"),
+        "last_over_at", "ended_at", "ping_count", "max_load_kg")
+
+
+def monthly_report(telemetry: DataFrame, vehicles: DataFrame, waypoints: DataFrame) -> DataFrame:
+    """What each tenant's fleet did each UTC month: vehicles and days on the road, pings, distance, visits, loads.
+
+    Pings and visits belong to the present owner of their vehicle; those of
+    unknown vehicles are left out.  A visit counts for its month of arrival.
+    Pings and visits are summed per vehicle before they meet the owners, so
+    that join sees one row per vehicle and month.
+    """
+    key = ["vehicle_id", "month"]
+
+    def month(day: str):
+        return F.trunc(day, "month").alias("month")
+
+    days = telemetry.groupBy("vehicle_id", utc_date(F.col("recorded_at")).alias("summary_date")).agg(
+        F.count(F.lit(1)).alias("telemetry_count")).join(distance_driven(telemetry), KEY, "left")
+    driven = days.groupBy("vehicle_id", month("summary_date")).agg(
+        F.count(F.lit(1)).alias("vehicle_days"), F.sum("telemetry_count").alias("telemetry_count"),
+        F.sum("total_distance_km").alias("total_distance_km"), F.lit(1).alias("vehicle_count"))
+    visits = waypoints.select("vehicle_id", utc_date(F.col("arrived_at")).alias("day"),
+                              "load_received_kg", "load_delivered_kg").groupBy("vehicle_id", month("day")).agg(
+        F.count(F.lit(1)).alias("waypoint_count"), F.sum("load_received_kg").alias("load_received_kg"),
+        F.sum("load_delivered_kg").alias("load_delivered_kg"))
+    owners = vehicles.dropDuplicates(["id"]).select(F.col("id").alias("vehicle_id"), "user_id")
+    kinds = {"vehicle_count": "long", "vehicle_days": "long", "telemetry_count": "long", "total_distance_km": "double",
+             "waypoint_count": "long", "load_received_kg": "decimal(14,2)", "load_delivered_kg": "decimal(14,2)"}
+    return driven.join(visits, key, "full_outer").join(owners, "vehicle_id").groupBy("user_id", "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()])

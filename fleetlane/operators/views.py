@@ -47,6 +47,13 @@ def latest_position(telemetry: DataFrame) -> DataFrame:
     return best.select("vehicle_id", "p.telemetry_id", *[f"p.{c}" for c in POSITION_COLUMNS])
 
 
+def newer_positions(known: DataFrame, heard: DataFrame) -> DataFrame:
+    """The newer of two positions of each vehicle, by the order of :func:`latest_position`."""
+    return known.unionByName(heard).groupBy("vehicle_id").agg(
+        F.max_by(F.struct("telemetry_id", *POSITION_COLUMNS), F.struct("recorded_at", "telemetry_id")).alias("p")
+    ).select("vehicle_id", "p.*")
+
+
 def _clamp_limit(limit, default: int, cap: int) -> int:
     if limit is None or limit == 0:
         return default

@@ -83,6 +83,31 @@ def telemetry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet_store.read_store_quarantine(spark, _ingest_into_new_store(spark, tables_dir))
 
 
+# Bytes that a merged file of the telemetry store may have, and portions that messages arrive in.
+STORE_FILE_BYTES = 128 << 20
+PORTIONS = 4
+
+
+def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the stored pings and then the raw messages, by time of arrival,
+    to a telemetry store and merge its files; returns pings and files per date."""
+    store = new_snapshot_path(spark, "store")
+    fleet_store.append_telemetry(_t(spark, tables_dir, "telemetry"), store, 0)
+    raw, sensors = (_t(spark, tables_dir, n) for n in ("raw_pings", "sensors"))
+    arrived = F.unix_micros("received_at")
+    cuts = raw.agg(F.percentile_approx(arrived, [i / PORTIONS for i in range(1, PORTIONS)])).first()[0] or []
+    for i, (low, high) in enumerate(zip([None, *cuts], [*cuts, None], strict=True), 1):
+        portion = raw if low is None else raw.filter(arrived > low)
+        ingest.ingest_batch(portion if high is None else portion.filter(arrived <= high), sensors, store, i)
+    before = materialize(spark, fleet_store.store_files(spark, store), "store_files")
+    fleet_store.compact(spark, store, STORE_FILE_BYTES)
+    both = before.withColumn("now", F.lit(False)).unionByName(
+        fleet_store.store_files(spark, store).withColumn("now", F.lit(True)))
+    return both.groupBy("recorded_date").agg(
+        F.sum(F.when(F.col("now"), F.col("ping_count")).otherwise(0)).alias("ping_count"),
+        F.count_if(~F.col("now")).alias("files_before"), F.count_if("now").alias("files_after"))
+
+
 def conform_legacy_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The old-layout export in the current telemetry schema."""
     legacy = spark.read.parquet(f"{tables_dir.rstrip('/')}/telemetry_legacy.parquet")
@@ -604,6 +629,16 @@ def live_fleet_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out if out is not None else _t(spark, tables_dir, "waypoints")
 
 
+def live_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw messages, keeping every vehicle's latest position
+    current; returns the positions once all available input is processed."""
+    store, checkpoint = _stream_paths(spark, "live_positions")
+    stream_jobs.stream_positions(spark, stream_path(tables_dir, "raw_pings"), lambda: {
+        n: _t(spark, tables_dir, n) for n in ("telemetry", "sensors")}, store, checkpoint)
+    out = stream_jobs.latest_positions(spark, store)
+    return out if out is not None else latest_position(spark, tables_dir)
+
+
 def late_ping_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid-fix pings that arrived after a later-recorded ping of their vehicle."""
     return geofence.late_pings(_t(spark, tables_dir, "telemetry"))
@@ -639,3 +674,21 @@ def missed_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collection runs from route start to route end, with stops served and loads."""
     return routes.route_runs(_t(spark, tables_dir, "waypoints"), _t(spark, tables_dir, "stop_locations"))
+
+
+def overload_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stretch of weighings above the vehicle's capacity."""
+    return routes.overload_episodes(_t(spark, tables_dir, "telemetry"), _t(spark, tables_dir, "vehicles"))
+
+
+def ping_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pings and those of the old export that are not stored, once each, as one table."""
+    telemetry = _t(spark, tables_dir, "telemetry")
+    export = conform_legacy_telemetry(spark, tables_dir).dropDuplicates(["id"])
+    return telemetry.unionByName(export.join(telemetry.select("id"), "id", "left_anti"))
+
+
+def monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each tenant's fleet did each month, over pings of the old and the current layout."""
+    return routes.monthly_report(ping_history(spark, tables_dir), _t(spark, tables_dir, "vehicles"),
+                                 _t(spark, tables_dir, "waypoints"))
