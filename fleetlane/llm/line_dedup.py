@@ -58,6 +58,13 @@ def edit_distance(a: str, b: str, most: int | None = None) -> int:
     for done, c in enumerate(b):
         if distance + done > bound:
             return distance + done - len(b)
+        if most is not None and done % 64 == 63:
+            # every way to the end passes this column, and needs what the rest differs in length
+            cells = np.cumsum(_bits(rise, len(a)) - _bits(fall, len(a))) + done
+            left = np.abs(np.arange(len(a) - 1, -1, -1) - (len(b) - done))
+            least = min(int((cells + left).min()), done + abs(len(a) - len(b) + done))
+            if least > most:
+                return least
         match = where.get(c, 0)
         diagonal = (((match & rise) + rise) ^ rise) | match | fall
         up, down = fall | ~(diagonal | rise) & full, rise & diagonal
@@ -68,6 +75,12 @@ def edit_distance(a: str, b: str, most: int | None = None) -> int:
     return distance
 
 
+def _bits(x: int, size: int) -> np.ndarray:
+    """The lowest ``size`` bits of an integer, lowest first."""
+    raw = np.frombuffer(x.to_bytes(-(-size // 8), "little"), np.uint8)
+    return np.unpackbits(raw, count=size, bitorder="little").astype(np.int32)
+
+
 def some_edits(a: str, b: str) -> int:
     """A number of edits that make ``b`` of ``a``: quick to find, and seldom far from the least.
 
@@ -266,15 +279,26 @@ def _meetings(similarity: float):
 
 
 def _verified(similarity: float):
-    """Links between lines of one meeting whose texts are similar, as many as connect them."""
+    """Links between lines of one meeting whose texts are similar, as many as connect them.
 
-    def work(key, line, text) -> pa.RecordBatch:
+    Lines with a passage in common share many runs.  Each pair is compared in
+    one of the meetings of both, which a hash picks, so that the meetings of a
+    frequent passage share the work.
+    """
+
+    def work(key, line, text, meetings) -> pa.RecordBatch:
         key, line, text = key.to_numpy(), line.to_numpy(), text.to_pylist()
+        own = [frozenset(m) for m in meetings.to_pylist()]
+        ids, keys = line.tolist(), key.tolist()
         size = np.array([len(t) for t in text])
         pieces: dict[int, int] = {}
         # single letters edited all over leave about this share of the pieces whole, other edits far more
         whole = 0.9 * similarity**6
 
+        def here(i: int, j: int) -> bool:
+            both = own[i] & own[j]
+            return len(both) == 1 or sorted(both)[hash(ids[i] ^ ids[j]) % len(both)] == keys[i]
+
         def alike(i: int, j: int) -> bool:
             if some_edits(text[i], text[j]) <= (1 - similarity) * max(size[i], size[j]):
                 return True
@@ -290,7 +314,7 @@ def _verified(similarity: float):
             at = at[(key[at] == key[at + step]) & (size[at + step] - size[at] <= (1 - similarity) * size[at + step])]
             for i in at[root[at] != root[at + step]].tolist():
                 # lines that are connected already need no further link
-                if root[i] != root[i + step] and alike(i, i + step):
+                if root[i] != root[i + step] and here(i, i + step) and alike(i, i + step):
                     root[root == root[i + step]] = root[i]
                     u.append(line[i])
                     v.append(line[i + step])
@@ -317,7 +341,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     texts = keyed.join(wanted, keyed.doc_id.eqNullSafe(wanted.doc_id) & (keyed.copy == wanted.copy)).select(
         F.explode("wanted").alias("w"), F.split("text", "\n").alias("parts")).select(
         "w.line", F.lower(F.get("parts", F.col("w.number").cast("int"))).alias("text")).dropDuplicates(["line"])
-    links = near.join(texts, "line").select("meeting", "line", "text")
+    met = near.groupBy("line").agg(F.collect_set("meeting").alias("meetings"))
+    links = near.join(texts.join(met, "line"), "line").select("meeting", "line", "text", "meetings")
     links = links.repartition("meeting").sortWithinPartitions("meeting", F.length("text"), "line").mapInArrow(
         _verified(similarity), "a long, b long")
 
