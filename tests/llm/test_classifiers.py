@@ -74,6 +74,16 @@ def test_language(labelled):
     assert (model.entropy(pa.array(["𐐀𐐁"])) > 0).all()  # letters, though none that the corpus has
 
 
+def test_language_limits_come_from_all_texts(spark):
+    import numpy as np
+
+    rng = random.Random(5)
+    texts = [sentence(rng, "aa", rng.randint(1, 9)) for _ in range(3000)]
+    docs = spark.createDataFrame([(i, t, "aa") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language.train(docs)
+    assert abs(model.limits[0] - np.quantile(model.entropy(pa.array(texts))[:, 0], language.ACCEPTED)) < 0.002
+
+
 def test_language_probabilities_sum_to_one(labelled):
     import numpy as np
 
