@@ -65,6 +65,25 @@ def test_toxicity(labelled):
     assert kept.columns == docs.columns and 470 <= kept.count() <= 490
 
 
+def test_training_toxicity_needs_little_memory():
+    import tracemalloc
+
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    rows = [np.unique(rng.integers(0, 2**20, 20_000)).astype(np.uint64) for _ in range(200)]
+    labels = np.arange(200) % 2.0
+    for i in range(0, 200, 2):
+        rows[i] = rows[i][rows[i] != 77]
+        rows[i + 1] = np.union1d(rows[i + 1], [np.uint64(77)])
+    tracemalloc.start()
+    model = toxicity.fit(rows, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 77 in model.keys and model.weights[model.keys == 77] > 0
+    assert peak < 3 * sum(r.nbytes for r in rows)
+
+
 def test_language(labelled):
     docs, _ = labelled
     model = language.train(docs.where(fold(4) != 2))
