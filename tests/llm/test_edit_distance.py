@@ -4,6 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+from corpora import sentence
+
+from fleetlane.llm import line_dedup
 from fleetlane.llm.line_dedup import edit_distance
 
 
@@ -33,3 +38,56 @@ def test_early_stop_keeps_close_distances():
             assert found == true if true <= most else found > most
             stopped += found != true
     assert stopped
+
+
+def test_many_pairs_at_once_match_single_ones():
+    rng = random.Random(5)
+    a, b = [], []
+    for letters, n in (("abcdé 😀", 1000), ("".join(map(chr, range(200, 700))), 200)):
+        for _ in range(n):
+            size = rng.choice([rng.randint(0, 40), rng.randint(30, 400), rng.randint(1000, 1600)])
+            a.append("".join(rng.choices(letters, k=size)))
+            line = list(a[-1])
+            for _ in range(int(rng.random() * 0.35 * size)):
+                at = rng.randint(0, len(line))
+                line[at : at + rng.randint(0, 1)] = rng.choice(["", *letters[:3]])
+            b.append("".join(line))
+    same = line_dedup.are_similar(a, b, 0.8)
+    assert same.tolist() == [line_dedup.similar(x, y, 0.8) for x, y in zip(a, b, strict=True)]
+    assert 200 < same.sum() < 1100
+    assert line_dedup.are_similar([], [], 0.8).tolist() == []
+
+
+def test_each_pair_is_compared_in_one_common_meeting():
+    rng = np.random.default_rng(3)
+    lines = [rng.choice(np.arange(-20, 0), rng.integers(1, 12), replace=False) for _ in range(60)]
+    padded = np.array([np.pad(m, (0, 12 - len(m))) for m in lines])
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            both = np.intersect1d(a, b)
+            of, to = (np.repeat(padded[k : k + 1], len(both), axis=0) for k in (i, j))
+            assert line_dedup._compared_here(both, of, to, np.full(len(both), i ^ j)).sum() == (len(both) > 0)
+
+
+def test_lines_with_a_common_passage_are_not_measured_pair_by_pair(monkeypatch):
+    rng = random.Random(8)
+    passage = sentence(rng, words=30)
+    lines = [f"{passage} {sentence(rng, words=30)}" for _ in range(150)]
+    lines += [line[:-9] + "another" for line in lines[:20]]
+    lines.sort(key=len)
+    same = [(i, j) for j in range(len(lines)) for i in range(j) if line_dedup.similar(lines[i], lines[j], 0.8)]
+    calls = []
+    monkeypatch.setattr(line_dedup, "edit_distance", lambda *a: calls.append(a) or edit_distance(*a))
+    n = len(lines)
+    batch = pa.RecordBatch.from_arrays([pa.array([7] * n), pa.array(range(n)), pa.array(lines), pa.array([[7]] * n)],
+                                       ["meeting", "line", "text", "meetings"])
+    links = [(a, b) for out in line_dedup._verified(0.8)(iter([batch])) for a, b in zip(*out.to_pydict().values(), strict=True)]
+
+    def smallest(pairs):
+        root = list(range(n))
+        for i, j in pairs:
+            root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+        return root
+
+    assert smallest(links) == smallest(same) != list(range(n))
+    assert len(calls) < n
