@@ -39,6 +39,8 @@ from fleetlane.sources.tables import work_root
 BUCKET_MICROS = 3_600_000_000
 # The same for pings in order of arrival, whose ids grow: the ids of a bucket.
 BUCKET_IDS = 1 << 16
+# Consecutive pings of a vehicle that are searched together for the end of a visit.
+SPAN = 256
 
 # Degrees of latitude per metre on the sphere of radius 6,371 km, with a
 # margin; used only to skip the trigonometry for pings far from a fence.
@@ -264,7 +266,9 @@ def visits_by_arrival(open_visits: DataFrame, pings: DataFrame, stops: DataFrame
     """
     key = ["vehicle_id", "stop_location_id"]
     stops = stops.dropDuplicates(["id"])
-    seq = sequence_pings(pings.filter(F.col("fix_valid")).select("vehicle_id", "id", "recorded_at", "lat", "lon"), by_arrival=True)
+    work_root(pings.sparkSession)
+    seq = sequence_pings(pings.filter(F.col("fix_valid")).select(
+        "vehicle_id", "id", "recorded_at", "lat", "lon"), by_arrival=True).checkpoint()  # read several times below
     carried = open_visits.filter(F.col("departed_at").isNull()).join(active_stops(stops).select(*key), key).groupBy(*key).agg(
         F.max("arrived_at").alias("recorded_at")).join(
         seq.filter("seq = 1").select("vehicle_id", F.col("recorded_at").alias("next_ts")), "vehicle_id").select(
@@ -273,12 +277,8 @@ def visits_by_arrival(open_visits: DataFrame, pings: DataFrame, stops: DataFrame
     runs = visit_runs(inside_pairs(seq, stops).unionByName(carried))
 
     early = F.col("departed_at") < F.col("arrived_at")
-    fences = active_stops(stops).drop("stop_name")
-    outside = haversine_m(F.col("lat"), F.col("lon"), F.col("stop_lat"), F.col("stop_lon")) > F.col("radius_m")
-    later = runs.filter(early).select(*key, "start_seq", "end_seq", "arrived_at").join(fences, key).join(
-        seq.select("vehicle_id", "seq", "recorded_at", "lat", "lon"), "vehicle_id").filter(
-        (F.col("seq") > F.col("end_seq") + 1) & (F.col("recorded_at") >= F.col("arrived_at")) & outside).groupBy(
-        *key, "start_seq").agg(F.min(F.struct("seq", "recorded_at")).alias("later"))
+    ends = runs.filter(early).select(*key, "start_seq", "end_seq", "arrived_at").join(active_stops(stops).drop("stop_name"), key)
+    later = _later_departures(ends, seq)
     never = F.lit((1 << 63) - 1)
     visits = runs.join(later, [*key, "start_seq"], "left").select(
         *key, "start_seq", "arrived_at", "carried",
@@ -294,12 +294,38 @@ def visits_by_arrival(open_visits: DataFrame, pings: DataFrame, stops: DataFrame
         lambda done, run: F.when(run["start_seq"] > done["until"], F.struct(
             F.concat(done["kept"], F.array(run)).alias("kept"), run["until"].alias("until"))).otherwise(done),
         lambda done: done["kept"])
-    work_root(pings.sparkSession)
     real = grouped.select(*key, F.inline(begun)).checkpoint()  # both results come from it
     closed = real.filter(F.col("carried") & F.col("departed_at").isNotNull()).select(*key, "departed_at")
     return closed, _visit_rows(real.filter(~F.col("carried")), stops)
 
 
+def _later_departures(runs: DataFrame, seq_pings: DataFrame) -> DataFrame:
+    """First ping after each run's next one that is outside its fence and not recorded before the arrival.
+
+    Returns ``vehicle_id, stop_location_id, start_seq, later`` (``seq`` and
+    ``recorded_at`` of that ping) for the runs that have one.
+
+    A vehicle may have very many such runs and pings, so they are not all
+    paired.  Of every ``SPAN`` pings, the one recorded last tells whether any
+    of them can be the one looked for, and if it is outside itself, no later
+    span matters.  That leaves one or two spans for most runs.
+    """
+    run = ["vehicle_id", "stop_location_id", "start_seq"]
+    span = F.floor(F.col("seq") / SPAN)
+    pings = seq_pings.select("vehicle_id", "seq", "recorded_at", "lat", "lon", span.alias("span"))
+    outside = haversine_m(F.col("lat"), F.col("lon"), F.col("stop_lat"), F.col("stop_lon")) > F.col("radius_m")
+    in_time = F.col("recorded_at") >= F.col("arrived_at")
+    newest = pings.groupBy("vehicle_id", "span").agg(
+        F.max_by(F.struct("recorded_at", "lat", "lon"), "recorded_at").alias("newest")).select("vehicle_id", "span", "newest.*")
+    first = F.floor((F.col("end_seq") + 2) / SPAN)
+    last = F.min(F.when((F.col("span") > first) & outside, F.col("span"))).over(Window.partitionBy(*run))
+    spans = runs.join(newest, "vehicle_id").filter((F.col("span") >= first) & in_time).withColumn("last", last).filter(
+        F.col("last").isNull() | (F.col("span") <= F.col("last"))).drop("recorded_at", "lat", "lon", "last")
+    return spans.join(pings, ["vehicle_id", "span"]).filter(
+        (F.col("seq") > F.col("end_seq") + 1) & in_time & outside).groupBy(*run).agg(
+        F.min(F.struct("seq", "recorded_at")).alias("later"))
+
+
 def _max_id(waypoints: DataFrame) -> Column:
     """Largest stored waypoint id (0 when empty), as a scalar subquery."""
     return waypoints.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()

@@ -68,3 +68,9 @@ def test_visits_match_a_loop(spark, monkeypatch, seed):
     loop(before, pings, stops)
     assert Counter(got) == Counter(map(tuple, before))
     assert len(before) > 200
+
+
+@pytest.mark.parametrize("span", [1, 4])
+def test_ends_of_visits_are_found_across_spans_of_pings(spark, monkeypatch, span):
+    monkeypatch.setattr(geofence, "SPAN", span)
+    test_visits_match_a_loop(spark, monkeypatch, 10 + span)
