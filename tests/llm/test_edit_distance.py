@@ -91,3 +91,42 @@ def test_lines_with_a_common_passage_are_not_measured_pair_by_pair(monkeypatch):
 
     assert smallest(links) == smallest(same) != list(range(n))
     assert len(calls) < n
+
+
+def test_long_lines_with_little_in_common_are_not_measured(monkeypatch):
+    rng = random.Random(9)
+    lines = sorted(("".join(rng.choices("abcdefghijklmnop ", k=rng.randint(2800, 3000))) for _ in range(40)), key=len)
+    measured = []
+    monkeypatch.setattr(line_dedup, "are_similar", lambda a, b, least: measured.extend(a) or np.zeros(len(a), bool))
+    n = len(lines)
+    batch = pa.RecordBatch.from_arrays([pa.array([7] * n), pa.array(range(n)), pa.array(lines), pa.array([[7]] * n)],
+                                       ["meeting", "line", "text", "meetings"])
+    assert not sum(len(out) for out in line_dedup._verified(0.8)(iter([batch])))
+    assert len(measured) < n
+
+
+def test_long_lines_edited_all_over_have_enough_pieces_in_common():
+    rng = random.Random(10)
+    a, b = [], []
+    for _ in range(300):
+        a.append("".join(rng.choices("abcdefghijklmnop ", k=rng.randint(800, 4000))))
+        line = list(a[-1])
+        for at in rng.sample(range(len(line)), int(0.18 * len(line))):
+            line[at] = "z"
+        b.append("".join(line))
+    x, y = line_dedup._pieces(a), line_dedup._pieces(b)
+    both, n, m = (np.bitwise_count(p).sum(axis=1, dtype=int) for p in (x & y, x, y))
+    assert (both >= line_dedup._least_common(n, m, 0.9 * 0.8**6)).mean() > 0.99
+
+
+def test_lines_meet_only_where_a_run_stands_at_about_the_same_place():
+    def row(line, place):
+        return {"key": 1, "line": line, "length": 400, "around": 7 << 20 | 9 << 8 | place}
+
+    batch = pa.RecordBatch.from_pylist([row(1, 10), row(2, 20), row(3, 200), row(4, 210), row(5, 120)], pa.schema(
+        [("key", pa.int64()), ("line", pa.int64()), ("length", pa.int32()), ("around", pa.int32())]))
+    met = [out.to_pydict() for out in line_dedup._meetings(0.8)(iter([batch]))]
+    groups = {}
+    for meeting, line in zip(met[0]["meeting"], met[0]["line"], strict=True):
+        groups.setdefault(meeting, set()).add(line)
+    assert sorted(map(sorted, groups.values())) == [[1, 2], [3, 4]]
